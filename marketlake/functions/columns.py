@@ -64,6 +64,12 @@ def safe_corr(x, y) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
+def safe_corr_over(x, y, w) -> Column:
+    """``safe_corr`` over a window frame ``w``."""
+    x, y = col_(x), col_(y)
+    return F.try_divide(F.regr_sxy(y, x).over(w), F.sqrt(F.regr_sxx(y, x).over(w) * F.regr_syy(y, x).over(w)))
+
+
 def try_number(c) -> Column:
     """Lenient text-to-double: plain numeric text parses, anything else (None, '-', '1,234.5') is NULL."""
     return finite(F.expr(f"try_cast({c} AS DOUBLE)") if isinstance(c, str) else c.try_cast("double"))

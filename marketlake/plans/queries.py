@@ -245,3 +245,314 @@ def validate_chain(spark, base) -> DataFrame:
 
 def symbols_of_bars(spark, base) -> DataFrame:
     return _lake(spark, base).bars.select(clean_symbol("symbol").alias("symbol")).distinct()
+
+
+# ---------------------------------------------------------------- dependence
+
+def _sectors(lake: Lake) -> DataFrame:
+    from marketlake.operators.dependence import sectors
+    return sectors(lake.sector_map)
+
+
+def _panel_returns(lake: Lake) -> DataFrame:
+    from marketlake.operators.dependence import panel_returns
+    return panel_returns(B.latest_bars(lake.bars))
+
+
+def _complete_returns(lake: Lake) -> DataFrame:
+    from marketlake.operators.dependence import on_complete_dates
+    return on_complete_dates(_panel_returns(lake))
+
+
+def basket_return(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import basket_return as br
+    lake = _lake(spark, base)
+    r = B.simple_return(B.latest_bars(lake.bars), ["symbol"], "ts", "close")
+    return br(r, _sectors(lake))
+
+
+def corr_matrix(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import corr_matrix as cm
+    lake = _lake(spark, base)
+    return cm(_panel_returns(lake), _sectors(lake))
+
+
+def corr_distance(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import corr_distance as cd
+    m = corr_matrix(spark, base)
+    return m.select("sector", "a", "b", cd(F.col("corr")).alias("distance"))
+
+
+def corr_to_benchmark(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import corr_to_benchmark as cb
+    return cb(_panel_returns(_lake(spark, base)))
+
+
+def rolling_corr_matrix(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import rolling_corr_matrix as rc
+    lake = _lake(spark, base)
+    return rc(_panel_returns(lake), _sectors(lake))
+
+
+def avg_pairwise_corr(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import avg_pairwise_corr as ap
+    lake = _lake(spark, base)
+    return ap(_panel_returns(lake), _sectors(lake))
+
+
+def gaussian_scores(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import gaussian_scores as gs
+    return gs(_complete_returns(_lake(spark, base))).select("symbol", "ts", "u", "score")
+
+
+def copula_corr(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import score_corr
+    return score_corr(gaussian_scores(spark, base))
+
+
+def tail_indicator_corr(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import tail_indicator_corr as tc
+    return tc(gaussian_scores(spark, base))
+
+
+def _fx_complete_scores(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import gaussian_scores as gs
+    from marketlake.operators.dependence import on_complete_dates
+    r = on_complete_dates(fx_returns(spark, base), "pair", "log_ret")
+    return gs(r, "pair", "log_ret", offset=0.0)
+
+
+def joint_tail_corr(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import joint_tail_corr as jt
+    return jt(_fx_complete_scores(spark, base))
+
+
+# ---------------------------------------------------------------- risk
+
+def ewma_vol(spark, base) -> DataFrame:
+    from marketlake.operators.risk import ewma_vol as ev
+    return ev(_complete_returns(_lake(spark, base)))
+
+
+def dcc_corr_cov(spark, base) -> DataFrame:
+    from marketlake.operators.risk import dcc_corr_cov as dcc
+    from marketlake.operators.risk import ewma_vol as ev
+    r = _complete_returns(_lake(spark, base))
+    return dcc(r, ev(r))
+
+
+def dcc_proxy(spark, base) -> DataFrame:
+    from marketlake.operators.risk import dcc_proxy as dp
+    return dp(fx_returns(spark, base))
+
+
+def pca_returns(spark, base) -> DataFrame:
+    from marketlake.operators.risk import pca_returns as pr
+    return pr(_complete_returns(_lake(spark, base)))
+
+
+def pca_cross_section(spark, base) -> DataFrame:
+    from marketlake.operators.risk import pca_cross_section as pc
+    return pc(option_features(spark, base), "underlying", O.FEATURE_COLUMNS)
+
+
+def corr_mst(spark, base) -> DataFrame:
+    from marketlake.operators.risk import spanning_forest
+    d = corr_distance(spark, base).filter(F.col("distance").isNotNull())
+    e = d.select("sector", F.col("a").alias("u"), F.col("b").alias("v"), "distance")
+    return spanning_forest(e, "sector").select("sector", "u", "v", "distance")
+
+
+def mst_centrality(spark, base) -> DataFrame:
+    from marketlake.operators.dependence import sector_members
+    from marketlake.operators.risk import degree_centrality
+    lake = _lake(spark, base)
+    members = sector_members(_panel_returns(lake), _sectors(lake))
+    return degree_centrality(corr_mst(spark, base), members)
+
+
+def feature_mst(spark, base) -> DataFrame:
+    from marketlake.operators.risk import feature_tree
+    return feature_tree(option_features(spark, base), "underlying", O.FEATURE_COLUMNS)
+
+
+# ---------------------------------------------------------------- fitted regimes and volatility
+
+def _basket(spark, base) -> DataFrame:
+    return basket_return(spark, base)
+
+
+def vol_quantile_regime(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import vol_quantile_regime as vq
+    return vq(_basket(spark, base))
+
+
+def hmm_vol_regime(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import carry_onto, hmm_regime
+    b = _basket(spark, base).withColumn("abs_ret", F.abs("basket_ret"))
+    post = hmm_regime(b, "sector", "abs_ret", 200)
+    lake = _lake(spark, base)
+    dates = B.latest_bars(lake.bars).select("ts").distinct()
+    from marketlake.operators.panel import densify
+    grid = densify(b.select("sector").distinct(), dates, "ts")
+    return carry_onto(post, grid, "sector")
+
+
+def hmm_return_regime(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import hmm_regime
+    return hmm_regime(_basket(spark, base), "sector", "basket_ret", 200)
+
+
+def hmm_pair_regime(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import hmm_pair_regime as hp
+    return hp(fx_returns(spark, base))
+
+
+def markov_switching(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import markov_switching as ms
+    r = fx_returns(spark, base)
+    return ms(r, X.sigmoid_regime(r))
+
+
+def garch_vol(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import garch_vol as gv
+    return gv(simple_returns(spark, base))
+
+
+def isolation_outliers(spark, base) -> DataFrame:
+    from marketlake.operators.regimes import isolation_outliers as io
+    b = clean_bars(spark, base)
+    b = B.interpolate(b, ["symbol"], "ts", list(B.BAR_PRICES), "time")
+    b = B.simple_return(b, ["symbol"], "ts", "close", pad=False)
+    return io(b)
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _prices(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import price_history as ph
+    return ph(clean_bars(spark, base))
+
+
+def minmax_scale(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import minmax_scale as mm
+    return mm(_prices(spark, base)).select("symbol", "ts", "price", "scaled", "lo", "hi")
+
+
+def lag_windows(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import lag_windows as lw
+    from marketlake.operators.forecast import minmax_scale as mm
+    return lw(mm(_prices(spark, base)), "scaled")
+
+
+def chrono_split(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import chrono_split as cs
+    return cs(lag_windows(spark, base)).select("symbol", "ts", "split")
+
+
+def forecast_train(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import chrono_split as cs
+    from marketlake.operators.forecast import train_models
+    return train_models(cs(lag_windows(spark, base)))
+
+
+def forecast_loss(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import forecast_loss as fl
+    lake = _lake(spark, base)
+    return fl(lake.model_registry, _prices(spark, base))
+
+
+def forecast_score(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import forecast_score as fs
+    return fs(_lake(spark, base).model_registry, clean_bars(spark, base))
+
+
+def forecast_pick(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import forecast_pick as fp
+    return fp(_lake(spark, base).model_registry, clean_bars(spark, base))
+
+
+def latest_model(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import latest_model as lm
+    lake = _lake(spark, base)
+    syms = lake.listings.select(clean_symbol("symbol").alias("symbol"))
+    return lm(lake.model_registry, syms)
+
+
+def modelled_symbols(spark, base) -> DataFrame:
+    from marketlake.operators.forecast import modelled_symbols as ms
+    return ms(_lake(spark, base).model_registry)
+
+
+# ---------------------------------------------------------------- universe
+
+def listing_clean(spark, base) -> DataFrame:
+    from marketlake.operators.universe import listing_clean as lc
+    return lc(_lake(spark, base).listings, "Active")
+
+
+def exchange_filter(spark, base) -> DataFrame:
+    from marketlake.operators.universe import exchange_filter as ef
+    return ef(_lake(spark, base).listings, "nyse").select("listing_id", "exchange")
+
+
+def listing_search(spark, base) -> DataFrame:
+    from marketlake.operators.universe import listing_search as ls
+    return ls(_lake(spark, base).listings, "vale").select("listing_id", "symbol", "name")
+
+
+def sector_universe(spark, base) -> DataFrame:
+    from marketlake.operators.universe import sector_universe as su
+    lake = _lake(spark, base)
+    return su(lake.listings, lake.sector_map, "technology").select("listing_id", "symbol")
+
+
+def name_lookup(spark, base) -> DataFrame:
+    from marketlake.operators.universe import name_lookup as nl
+    lake = _lake(spark, base)
+    return nl(symbols_of_bars(spark, base), lake.listings)
+
+
+def universe_screen(spark, base) -> DataFrame:
+    from marketlake.operators.universe import universe_screen as us
+    lake = _lake(spark, base)
+    return us(lake.listings, lake.sector_map, "NYSE", "Technology", "Active")
+
+
+# ---------------------------------------------------------------- vendor payloads
+
+def payload_triage(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import triage_counts
+    return triage_counts(_lake(spark, base).vendor_payloads)
+
+
+def series_json_to_bars(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import series_bars
+    return series_bars(_lake(spark, base).vendor_payloads)
+
+
+def chain_json_flatten(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import chain_records
+    return chain_records(_lake(spark, base).vendor_payloads)
+
+
+def fx_quote_extract(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import fx_quotes
+    return fx_quotes(_lake(spark, base).vendor_payloads)
+
+
+def profile_extract(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import profiles
+    return profiles(_lake(spark, base).vendor_payloads)
+
+
+def listing_csv_ingest(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import listing_rows
+    return listing_rows(_lake(spark, base).vendor_payloads)
+
+
+def resolve_columns(spark, base) -> DataFrame:
+    """The option chain read through the option-feature column roles (canonical names or vendor
+    aliases, matched ignoring case)."""
+    from marketlake.sources.csv import apply_profile
+    return apply_profile(_quotes(spark, base), "option_features")
