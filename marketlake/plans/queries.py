@@ -556,3 +556,20 @@ def resolve_columns(spark, base) -> DataFrame:
     aliases, matched ignoring case)."""
     from marketlake.sources.csv import apply_profile
     return apply_profile(_quotes(spark, base), "option_features")
+
+
+def cross_asset_corr(spark, base) -> DataFrame:
+    from marketlake.plans.pipelines import cross_asset_corr as xa
+    lake = _lake(spark, base)
+    return xa(fx_returns(spark, base), lake.macro_series)
+
+
+def pca_features(spark, base) -> DataFrame:
+    from marketlake.plans.pipelines import fx_feature_block, pca_features as pf
+    lake = _lake(spark, base)
+    return pf(fx_feature_block(fx_returns(spark, base), lake.fx_ticks, lake.macro_series))
+
+
+def vendor_landing_status(spark, base) -> DataFrame:
+    from marketlake.sources.payloads import landing_status
+    return landing_status(_lake(spark, base).vendor_payloads)

@@ -41,11 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     cluster it must be set to shared storage; it is read from the session and never
     replaced once set.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        # Unset (a local session): fall back to a folder inside the session's warehouse, the
+        # place its managed tables live, and use it as the checkpoint folder too.
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlake"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

@@ -85,10 +85,19 @@ def _run_stream(spark: SparkSession, source: DataFrame, checkpoint: str, merge,
         q.stop()
 
 
+def _source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+    """A parquet stream over a folder, or over one file named by its path (its folder filtered to it)."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if path.rstrip("/").endswith(".parquet"):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def stream_bars(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
     """Read a folder or file of bar parquet as a stream and upsert every micro-batch."""
-    schema = spark.read.parquet(path).schema
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    src = _source(spark, path, max_files)
     store = VersionedTable(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_bars, store)
     return store.read()
@@ -96,8 +105,7 @@ def stream_bars(spark: SparkSession, path: str, root: str, max_files: int = 1) -
 
 def stream_fx_hourly(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
     """Read raw FX ticks as a stream and keep the hourly last-value table current."""
-    schema = spark.read.parquet(path).schema
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    src = _source(spark, path, max_files)
     store = VersionedTable(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_fx_hours, store)
     return hourly_view(store.read())
