@@ -21,7 +21,7 @@ from marketlake.operators import options as O
 from marketlake.operators import regimes as R
 from marketlake.operators import risk as K
 from marketlake.operators.panel import densify
-from marketlake.session import ensure_utc, new_run_dir
+from marketlake.session import ensure_utc, materialize, new_run_dir
 from marketlake.sources.tables import Lake
 
 EQUITY_REQUIRED = ("symbol", "ts", "open", "high", "low", "close", "volume")
@@ -171,7 +171,7 @@ def pca_features(block: DataFrame, key: str = "pair", cols=("mom_5", "mom_21", "
     (NULL where the date was dropped). Long output ``(ts, pc, score)``."""
     stack = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in cols)
     long = block.select("ts", F.col(key).alias("_k"), F.expr(f"stack({len(cols)}, {stack}) AS (feature, value)"))
-    long = long.select("ts", F.concat_ws(":", "_k", "feature").alias("col"), finite("value").alias("value"))
+    long = materialize(long.select("ts", F.concat_ws(":", "_k", "feature").alias("col"), finite("value").alias("value")))
     all_dates = long.select("ts").distinct()
     live = long.groupBy("ts").agg(F.count("value").alias("_n")).filter("_n > 0").select("ts")
     cols_live = long.groupBy("col").agg(F.count("value").alias("_n")).filter("_n > 0").select("col")
@@ -179,8 +179,8 @@ def pca_features(block: DataFrame, key: str = "pair", cols=("mom_5", "mom_21", "
     x = B.forward_fill(x, ["col"], ["ts"], "value", "_f")
     x = B.backward_fill(x, ["col"], ["ts"], "_f", "value")
     st = x.groupBy("col").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
-    z = x.join(st, "col").select("col", "ts", F.when(F.col("_s") > 0, (F.col("value") - F.col("_m")) / F.col("_s"))
-                                 .otherwise(0.0).alias("z"))
+    z = materialize(x.join(st, "col").select("col", "ts", F.when(F.col("_s") > 0, (F.col("value") - F.col("_m")) / F.col("_s"))
+                                             .otherwise(0.0).alias("z")))
     left = z.select("ts", F.col("col").alias("a"), F.col("z").alias("x"))
     right = z.select("ts", F.col("col").alias("b"), F.col("z").alias("y"))
     cov = left.join(right, "ts").filter(F.col("a") <= F.col("b")).groupBy("a", "b").agg(F.covar_samp("x", "y").alias("cov"))

@@ -19,7 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings every job here assumes (UTC clock, adaptive execution)."""
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**UTC_SETTINGS, **(extra or {})}.items():
         builder = builder.config(k, v)
@@ -54,3 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared directory for one run of a job."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write a reused intermediate result once to the shared checkpoint folder and continue from it.
+
+    Used where one derived table feeds several branches of a plan (scalar subqueries, both sides
+    of a self join, several aggregates), so it is computed once instead of once per branch, and
+    its lineage is cut: a lost executor recomputes from the checkpoint, not from the raw tables."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
