@@ -5,6 +5,10 @@ Both tables are merged per micro-batch into a ``VersionedTable`` (state lives in
 not in the streaming state store), so a revision or a tick arriving any time later still lands
 in its key: nothing is dropped as late. Each merge is idempotent, and the streaming checkpoint
 plus the store's commit log let a restarted query neither lose nor double rows.
+
+The bar table is partitioned by the year of the bar time and the hourly FX table by the month of
+the hour, so a batch reads and rewrites only the partitions its rows fall in; a revision a few
+days late touches one or two years of bars, not the whole history.
 """
 
 from __future__ import annotations
@@ -23,22 +27,34 @@ BAR_COLUMNS = ("symbol", "ts", "bar_id", "open", "high", "low", "close", "adjust
 FX_COLUMNS = ("bid", "ask", "mid")
 
 
+def bar_store(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored latest-revision bar table, partitioned by the year of the bar time."""
+    return VersionedTable(spark, root, partition=lambda: F.year("ts"))
+
+
+def fx_hour_store(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored hourly FX table, partitioned by the month of the hour."""
+    return VersionedTable(spark, root, partition=lambda: F.date_format("ts", "yyyy-MM"))
+
+
 def merge_bars(store: VersionedTable, batch: DataFrame, batch_id: str, columns=BAR_COLUMNS) -> bool:
     """Upsert one batch of raw bar rows: per (symbol, ts) the row with the latest loaded_at, ties to
-    the largest bar_id, wins. Returns False when the batch was already applied."""
+    the largest bar_id, wins. Only the stored partitions the batch falls in are read and rewritten.
+    Returns False when the batch was already applied."""
     if batch_id in store.applied():
         return False
     new = batch.withColumn("symbol", clean_symbol("symbol")).select(*columns)
-    cur = store.read()
+    parts = store.touched(new)
+    cur = store.read(parts)
     both = new if cur is None else cur.select(*columns).unionByName(new)
-    store.commit(latest_revision(both, ["symbol", "ts"], ["loaded_at", "bar_id"]), batch_id)
+    store.commit(latest_revision(both, ["symbol", "ts"], ["loaded_at", "bar_id"]), batch_id, parts)
     return True
 
 
 def upsert_bar_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Apply (batch id, rows) in order; batches already committed are skipped, so a rerun after a
     stop resumes from the last committed batch."""
-    store = VersionedTable(spark, root)
+    store = bar_store(spark, root)
     for batch_id, df in batches:
         merge_bars(store, df, batch_id)
     return store.read()
@@ -62,11 +78,12 @@ def merge_fx_hours(store: VersionedTable, batch: DataFrame, batch_id: str) -> bo
     if batch_id in store.applied():
         return False
     new = _hour_partials(batch)
-    cur = store.read()
+    parts = store.touched(new)
+    cur = store.read(parts)
     both = new if cur is None else cur.unionByName(new)
     merged = both.groupBy("pair", "ts").agg(*[F.max(c).alias(c) for c in FX_COLUMNS],
                                             F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
-    store.commit(merged, batch_id)
+    store.commit(merged, batch_id, parts)
     return True
 
 
@@ -98,7 +115,7 @@ def _source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
 def stream_bars(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
     """Read a folder or file of bar parquet as a stream and upsert every micro-batch."""
     src = _source(spark, path, max_files)
-    store = VersionedTable(spark, f"{root}/table")
+    store = bar_store(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_bars, store)
     return store.read()
 
@@ -106,6 +123,6 @@ def stream_bars(spark: SparkSession, path: str, root: str, max_files: int = 1) -
 def stream_fx_hourly(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
     """Read raw FX ticks as a stream and keep the hourly last-value table current."""
     src = _source(spark, path, max_files)
-    store = VersionedTable(spark, f"{root}/table")
+    store = fx_hour_store(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_fx_hours, store)
     return hourly_view(store.read())

@@ -2,8 +2,7 @@
 
 import datetime as dt
 
-from marketlake.streaming.store import VersionedTable
-from marketlake.streaming.upserts import hourly_view, merge_bars, merge_fx_hours, stream_bars
+from marketlake.streaming.upserts import bar_store, fx_hour_store, hourly_view, merge_bars, merge_fx_hours, stream_bars
 
 COLS = "bar_id long, symbol string, ts timestamp, open double, high double, low double, close double, " \
        "adjusted_close double, volume long, loaded_at timestamp"
@@ -14,7 +13,7 @@ def bar(i, sym, day, close, loaded):
 
 
 def test_replayed_batch_and_late_revision(spark, tmp_path):
-    store = VersionedTable(spark, str(tmp_path / "bars"))
+    store = bar_store(spark, str(tmp_path / "bars"))
     b1 = spark.createDataFrame([bar(1, "AAA", 2, 1.0, 2), bar(2, "aaa ", 3, 2.0, 3)], COLS)
     b2 = spark.createDataFrame([bar(3, "AAA", 2, 9.0, 21), bar(3, "AAA", 2, 9.0, 21)], COLS)
     assert merge_bars(store, b1, "b1")
@@ -30,7 +29,7 @@ def test_replayed_batch_and_late_revision(spark, tmp_path):
 
 
 def test_fx_hours_merge_counts_distinct_ticks(spark, tmp_path):
-    store = VersionedTable(spark, str(tmp_path / "fx"))
+    store = fx_hour_store(spark, str(tmp_path / "fx"))
     schema = "tick_id long, pair string, quote_time string, bid double, ask double, mid double, source string"
     t1 = spark.createDataFrame([(1, "EURUSD", "2024-01-02T10:05:00Z", 1.0, 1.2, None, "a"),
                                 (2, "EURUSD", "2024-01-02T10:50:00Z", None, 1.3, None, "a")], schema)
@@ -49,3 +48,16 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     stream_bars(spark, str(src / "part1"), root)
     first = stream_bars(spark, str(src / "part1"), root).collect()
     assert len(first) == 1 and first[0].close == 1.0
+
+
+def test_batch_rewrites_only_its_partitions(spark, tmp_path):
+    store = bar_store(spark, str(tmp_path / "years"))
+    old = spark.createDataFrame([(1, "AAA", dt.datetime(2023, 6, 1, 20), 1.0, 1.0, 1.0, 1.0, 1.0, 10,
+                                  dt.datetime(2023, 6, 2))], COLS)
+    merge_bars(store, old.unionByName(spark.createDataFrame([bar(2, "AAA", 2, 2.0, 3)], COLS)), "first")
+    assert store.manifest() == {"2023": 1, "2024": 1}
+    # A late revision of a 2024 bar: the 2023 folder is left where it is and still read.
+    merge_bars(store, spark.createDataFrame([bar(3, "AAA", 2, 5.0, 20)], COLS), "late")
+    assert store.manifest() == {"2023": 1, "2024": 2}
+    got = {(r.ts.year, r.bar_id, r.close) for r in store.read().collect()}
+    assert got == {(2023, 1, 1.0), (2024, 3, 5.0)}
