@@ -139,10 +139,14 @@ def equity_features(spark: SparkSession, base: str, out: str | None = None) -> D
     time_features = blocks[0]
     for b in blocks[1:]:
         time_features = time_features.unionByName(b)
-    complete = D.on_complete_dates(rets)
+    # Complete-date returns feed PCA, EWMA, DCC and the normal scores, and the scores feed both
+    # copula outputs: each is written once under the run folder and read back by its consumers.
+    D.on_complete_dates(rets).write.mode("overwrite").parquet(f"{out}/complete_returns")
+    complete = spark.read.parquet(f"{out}/complete_returns")
     K.pca_returns(complete).write.mode("overwrite").parquet(f"{out}/pca")
     K.dcc_corr_cov(complete, K.ewma_vol(complete)).write.mode("overwrite").parquet(f"{out}/dcc")
-    scores = D.gaussian_scores(complete)
+    D.gaussian_scores(complete).write.mode("overwrite").parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
     D.score_corr(scores).join(D.tail_indicator_corr(scores), ["a", "b"], "full") \
         .write.mode("overwrite").parquet(f"{out}/copula")
     dist = D.corr_matrix(rets, sec).select("sector", F.col("a").alias("u"), F.col("b").alias("v"),
@@ -181,14 +185,10 @@ def pca_features(block: DataFrame, key: str = "pair", cols=("mom_5", "mom_21", "
     st = x.groupBy("col").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
     z = materialize(x.join(st, "col").select("col", "ts", F.when(F.col("_s") > 0, (F.col("value") - F.col("_m")) / F.col("_s"))
                                              .otherwise(0.0).alias("z")))
-    left = z.select("ts", F.col("col").alias("a"), F.col("z").alias("x"))
-    right = z.select("ts", F.col("col").alias("b"), F.col("z").alias("y"))
-    cov = left.join(right, "ts").filter(F.col("a") <= F.col("b")).groupBy("a", "b").agg(F.covar_samp("x", "y").alias("cov"))
     n_cols = cols_live.select(F.count("*")).scalar()
     n_dates = live.select(F.count("*")).scalar()
     k = F.least(F.lit(max_k), n_cols, F.greatest(F.lit(1), F.floor(n_dates * 0.8))).cast("int")
-    load = (cov.withColumn("_k", k).withColumn("_g", F.lit(0)).groupBy("_g")
-            .applyInPandas(K._pca_from_cov, "pc int, symbol string, loading double, ratio double"))
+    load = K.pca_loadings(K.covariance_long(z, "col", "z"), k)
     scores = (z.join(load.select(F.col("symbol").alias("col"), "pc", "loading"), "col")
               .groupBy("ts", "pc").agg(F.sum(F.col("z") * F.col("loading")).alias("score")))
     pcs = load.select("pc").distinct()
@@ -205,7 +205,9 @@ def fx_features(spark: SparkSession, base: str, out: str | None = None) -> DataF
     rets = X.daily_log_returns(lake.fx_ticks)
     rets.write.mode("overwrite").parquet(f"{out}/returns")
     rets = spark.read.parquet(f"{out}/returns")
-    block = fx_feature_block(rets, lake.fx_ticks, lake.macro_series)
+    # The per-pair block feeds both the long output and the PCA; it is written once and read back.
+    fx_feature_block(rets, lake.fx_ticks, lake.macro_series).write.mode("overwrite").parquet(f"{out}/block")
+    block = spark.read.parquet(f"{out}/block")
     xa = cross_asset_corr(rets, lake.macro_series)
     sig = X.sigmoid_regime(rets)
     regime = R.markov_switching(rets, sig)
@@ -228,7 +230,8 @@ def fx_features(spark: SparkSession, base: str, out: str | None = None) -> DataF
     feats = parts[0]
     for p in parts[1:]:
         feats = feats.unionByName(p)
-    complete = D.on_complete_dates(rets, "pair", "log_ret")
+    D.on_complete_dates(rets, "pair", "log_ret").write.mode("overwrite").parquet(f"{out}/complete_returns")
+    complete = spark.read.parquet(f"{out}/complete_returns")
     scores = D.gaussian_scores(complete, "pair", "log_ret", offset=0.0)
     D.joint_tail_corr(scores).write.mode("overwrite").parquet(f"{out}/copula")
     dist = D.score_corr(D.gaussian_scores(complete, "pair", "log_ret"), "pair").select(

@@ -135,3 +135,30 @@ def test_lag_windows_counts(spark):
         assert len(out) == expected
         if expected:
             assert out[0].features == [float(i) for i in range(60)] and out[0].label == 61.0
+
+
+def _cross_section_brute(rows, cols):
+    x = pd.DataFrame(rows, columns=["key", *cols]).set_index("key").astype(float)
+    x = x.loc[:, x.notna().any()]
+    x = x.fillna(x.mean())
+    sd = x.std(ddof=0)
+    z = (x - x.mean()).div(sd.where(sd > 0, 1.0), axis=1)
+    z.loc[:, sd <= 0] = 0.0
+    vals, vecs = K.signed_eigh(np.cov(z.to_numpy(), rowvar=False, ddof=1))
+    k = min(5, z.shape[0], z.shape[1])
+    return {(j + 1, f): vecs[i, j] for j in range(k) for i, f in enumerate(z.columns)}
+
+
+def test_cross_section_pca_matches_brute_force(spark):
+    cols = ["f1", "f2", "f3", "flat", "empty"]
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(9):
+        v = rng.normal(size=3)
+        rows.append((f"K{i}", float(v[0]), float(v[0] * 2 + v[1]), None if i in (2, 5) else float(v[2]), 1.5, None))
+    df = spark.createDataFrame(rows, "key string, f1 double, f2 double, f3 double, flat double, empty double")
+    got = {(r.pc, r.feature): r.loading for r in K.pca_cross_section(df, "key", cols).collect()}
+    want = _cross_section_brute(rows, cols)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9, (k, got[k], v)
