@@ -162,3 +162,23 @@ def test_cross_section_pca_matches_brute_force(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9, (k, got[k], v)
+
+
+def test_covariance_long_is_pairwise_complete(spark):
+    rng = np.random.default_rng(7)
+    wide = pd.DataFrame(rng.normal(size=(40, 4)), columns=["a", "b", "c", "d"])
+    wide.loc[[3, 7, 11], "a"] = np.nan
+    wide.loc[[7, 20], "c"] = np.nan
+    wide.loc[:, "d"] = np.nan
+    wide.loc[5, "d"] = 1.0  # one value only: covariances with d need two shared rows
+    rows = [(int(i), k, None if np.isnan(v) else float(v)) for i, r in wide.iterrows() for k, v in r.items()]
+    df = spark.createDataFrame(rows, "row long, key string, v double").repartition(3)
+    got = {(r.a, r.b): r.cov for r in K.covariance_long(df, "key", "v", row="row").collect()}
+    want = wide.cov(min_periods=2)
+    for a in wide.columns:
+        for b in wide.columns:
+            w = want.loc[a, b]
+            if np.isnan(w):
+                assert got[(a, b)] is None, (a, b, got[(a, b)])
+            else:
+                assert abs(got[(a, b)] - w) < 1e-9, (a, b, got[(a, b)], w)
