@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import quality_rules
+from marketlake.llm import decontamination, mixing, ngram_join, quality_rules, token_files
+from marketlake.session import new_run_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -15,3 +18,32 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     verdicts = quality_rules.rule_verdicts(table(spark, base, "documents"), table(spark, base, "labels"))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold benchmark passages, and how many of their words those cover."""
+    found = decontamination.benchmark_overlap(table(spark, base, "documents"), table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents linked by the Jaccard similarity of their 4-word shingles."""
+    return ngram_join.similar_groups(table(spark, base, "documents"), ngram_join.Similarity(shingle=4, percent=85))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix of all sources to target weights takes."""
+    taken = mixing.copies(mixing.word_sizes(table(spark, base, "documents")))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def packed_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as bit-packed token files and list the documents that the files hold."""
+    return token_index(table(spark, base, "documents"))
+
+
+def token_index(docs: DataFrame, end_id: int = 2) -> DataFrame:
+    """The documents of token files written from ``docs`` with the tokenizer that TOKENIZER_DIR holds."""
+    path = f"{new_run_dir(docs.sparkSession, 'tokens')}/files"
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id)
+    return token_files.read_tokens(docs.sparkSession, path)
