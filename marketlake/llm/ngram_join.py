@@ -4,18 +4,15 @@ Jaccard distance obeys the triangle inequality, so pivots can cut the space into
 are at distance 1 from most pivots, which the usual cells can't separate; regions are therefore built
 from the shingles themselves:
 
-1. Every document lists its first shingles in one global order, so many that two similar documents must
-   share one (prefix filter). The smallest document id that lists a shingle is the pivot of all that list
-   it. A document lies in the region of every pivot it meets so, and is replicated to each; each similar
-   pair meets in at least one region.
+1. Every document lists its smallest shingle hashes, so many that two similar documents must share a given
+   number of them. Counting how many documents list a shingle allows a second, better order, rare shingles
+   first: each document keeps only so many of those that similar documents still share one. The smallest
+   document id that keeps a shingle is the pivot of all that keep it. A document lies in the region of every
+   pivot it meets so, and is replicated to each; each similar pair meets in at least one region.
 2. In a region, members are laid out by their exact distance to the pivot. Those within the allowed
    distance are linked to it. Of the rest, each in turn becomes the pivot of what remains, and by the
    triangle inequality needs comparing only with a window of similar distance to the region's pivot.
 3. A region too large for one task is cut into blocks, and each pair of blocks is joined on its own.
-
-Common shingles come last in the order. They are found by counting all prefixes; a shingle can only be
-common if it takes a fixed share of the total, so there is a bound on their number and every task can
-know them.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.tables import stored
@@ -34,17 +31,26 @@ from marketlake.llm.words import mix, shingle_sets
 
 @dataclass(frozen=True)
 class Similarity:
-    """``percent``: least intersection per union. ``common``: bound on the number of common shingles.
-    ``block``: shingles of one side that a task joins at a time."""
+    """``percent``: least intersection per union. ``spare``: part of a set listed beyond what one common
+    shingle takes; more of it costs more rows and leaves fewer candidates. ``block``: shingles of one side
+    that a task joins at a time."""
 
     shingle: int = 5
     percent: int = 80
-    common: int = 20_000
+    spare: float = 0.05
     block: int = 1_000_000
 
+    def needed(self, n: int) -> int:
+        """The least size of a set similar to one of ``n`` shingles, and the least that both share."""
+        return (self.percent * n + 99) // 100
+
     def listed(self, n: int) -> int:
-        """Shingles a set of ``n`` must list to meet every similar set."""
-        return n - (self.percent * n + 99) // 100 + 1
+        """Shingles that a set of ``n`` lists: similar sets share ``1 + spare`` of the smaller one's."""
+        return n - self.needed(n) + max(1, int(self.spare * n))
+
+    def kept(self, n: int) -> int:
+        """Of those, how many are enough in any order to meet every similar set."""
+        return self.listed(n) - max(1, int(self.spare * self.needed(n))) + 1
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -52,24 +58,32 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)))
 
 
-def _prefixes(docs: DataFrame, how: Similarity, common: np.ndarray) -> DataFrame:
-    """``doc_id``, the set's size ``n``, two hashes of the whole set and its ``listed`` shingles."""
+def _prefixes(docs: DataFrame, how: Similarity) -> DataFrame:
+    """``doc_id``, the set's size ``n``, two hashes of the whole set, its ``listed`` shingles and how many to keep."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, one, two, listed = [], [], [], []
             for own in shingle_sets(batch.column(1), how.shingle):
                 sizes.append(len(own))
-                one.append(np.add.reduce(mix(own, 11)) if len(own) else np.uint64(0))
-                two.append(np.add.reduce(mix(own, 12)) if len(own) else np.uint64(0))
-                if len(own) and len(common):
-                    late = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
-                    if late.any():
-                        own = np.concatenate((own[~late], own[late]))
+                one.append(np.add.reduce(mix(own, 11)))
+                two.append(np.add.reduce(mix(own, 12)))
                 listed.append(own[: how.listed(len(own))] if len(own) else own)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                                   pa.array(np.array(two, np.uint64).view(np.int64)), _lists(listed)], ["doc_id", "n", "one", "two", "listed"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)),
+                                   _lists(listed), pa.array([how.kept(n) for n in sizes], pa.int64())], ["doc_id", "n", "one", "two", "listed", "keep"])
+
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, one long, two long, listed array<long>, keep long")
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, one long, two long, listed array<long>")
+
+def _regions(prefixes: DataFrame) -> DataFrame:
+    """``pivot`` and ``member``, once for every region a document lies in."""
+    one = prefixes.filter("n > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(F.struct("doc_id", "listed", "keep")).alias("x"))
+    listed = one.select(F.col("x.doc_id").alias("member"), (F.size("x.listed") - F.col("x.keep")).alias("over"), F.explode("x.listed").alias("shingle"))
+    shared = listed.join(listed.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1"), "shingle")
+    # Shingles of one document alone come first and meet nobody: only the common end of the list may go.
+    from_end = F.row_number().over(W.partitionBy("member").orderBy(F.desc("members"), F.desc("shingle")))
+    kept = stored(shared.withColumn("from_end", from_end).filter("from_end > over").select("member", "shingle"), "kept")
+    pivots = kept.groupBy("shingle").agg(F.min("member").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
+    return kept.join(pivots, "shingle").select("pivot", "member").distinct()
 
 
 def _sets(docs: DataFrame, how: Similarity) -> DataFrame:
@@ -145,21 +159,8 @@ def similar_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
 
     Texts that are null or have no word have no shingles and no links. Equal sets are one document to the
     join, so copies cost nothing. A null doc_id is in no component."""
-    prefixes = stored(_prefixes(docs, how, np.zeros(0, np.uint64)), "prefixes")
-
-    def listed(df: DataFrame) -> DataFrame:
-        one = df.filter("n > 0 and doc_id is not null").groupBy("one", "two").agg(F.min(F.struct("doc_id", "n", "listed")).alias("x"))
-        return one.select(F.col("x.doc_id").alias("member"), F.explode("x.listed").alias("shingle"))
-
-    balls = lambda df: df.groupBy("shingle").agg(F.min("member").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
-    least = (prefixes.agg(F.sum(F.size("listed"))).first()[0] or 0) // how.common + 64
-    common = np.sort(np.array([r[0] for r in balls(listed(prefixes)).filter(F.col("members") > least).select("shingle").collect()], np.int64).view(np.uint64))
-    if len(common):
-        prefixes = stored(_prefixes(docs, how, common), "prefixes_by_rarity")
-
-    tokens = listed(prefixes)
-    regions = tokens.join(balls(tokens), "shingle").select("pivot", "member").distinct()
-    regions = stored(regions, "regions")
+    prefixes = stored(_prefixes(docs, how), "prefixes")
+    regions = stored(_regions(prefixes), "regions")
     wanted = regions.select("member").distinct()
     sets = stored(_sets(docs.join(stored(wanted, "members"), docs.doc_id == F.col("member"), "left_semi"), how)
                   .withColumn("n", F.size("shingles")), "sets")
