@@ -32,7 +32,7 @@ class Encoder:
                       and not kind.get("normalizer") and all(not re.search(r"\s", t["content"]) and not t["lstrip"] and not t["rstrip"] and not t["single_word"]
                                                             for t in kind.get("added_tokens", [])))
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._remembered = remembered
+        self._remembered, self._lengths = remembered, None
         self._forget()
 
     def _forget(self) -> None:
@@ -72,6 +72,17 @@ class Encoder:
         return self._ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
+    def byte_ends(self, text: str) -> np.ndarray:
+        """Where each token ends, in bytes of the text; ``encode`` has the ids in the same order."""
+        if self._cuts:  # a byte-level token has one letter for each byte
+            if self._lengths is None:
+                size = self.vocabulary
+                self._lengths = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
+            return np.cumsum(self._lengths[self.encode(text)])
+        width = np.concatenate(([0], np.cumsum([len(c.encode()) for c in text])))
+        return width[[end for _, end in self._tokenizer.encode(text, add_special_tokens=False).offsets]].astype(np.int64)
+
+
 @lru_cache(1)
 def encoder(path: str) -> Encoder:
     """One encoder per Python worker, so that what it has learnt serves later batches too."""

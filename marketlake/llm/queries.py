@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import decontamination, mixing, ngram_join, quality_rules, token_files
+from marketlake.llm import decontamination, html_text, mixing, ngram_join, quality_rules, token_counts, token_files, warc
 from marketlake.session import new_run_dir
 
 
@@ -47,3 +47,23 @@ def token_index(docs: DataFrame, end_id: int = 2) -> DataFrame:
     path = f"{new_run_dir(docs.sparkSession, 'tokens')}/files"
     token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id)
     return token_files.read_tokens(docs.sparkSession, path)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages as web archives and list the records that the archives hold."""
+    path = f"{new_run_dir(spark, 'archives')}/files"
+    warc.write_archives(warc.with_revisits(table(spark, base, "pages")), path)
+    number = lambda c: F.regexp_extract(c, r"urn:page:(\d*)", 1)
+    return warc.read_archives(spark, path, payload=False).filter("gap is null").select(
+        F.nullif(number("record_id"), F.lit("")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(table(spark, base, "pages"))
+
+
+def section_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of every line of every document, encoded in its context."""
+    return token_counts.section_tokens(table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
