@@ -6,19 +6,34 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 #: Unicode blanks beyond the ASCII ones; a text that holds any is encoded in one piece.
 _WIDE_BLANK = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-_PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+#: A run of letters up to punctuation or a blank, or whatever stands before the next blank.
+_PIECE = re.compile(r"[ \t-\r]*(?:[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]++(?=[ \t-\r!-/:-@\[-`{-~]|\Z)|[^ \t-\r]+)|[ \t-\r]+")
+
+
+class _Numbered(dict):
+    """Numbers new keys in the order of their first use and lists them in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = at = len(self)
+        return at
 
 
 class Encoder:
     """Token ids of texts, equal to encoding each text as a whole without special tokens.
 
-    A byte-level tokenizer never joins a visible character with the blank after it, so a text can be
-    cut there and each distinct piece encoded once. Other kinds of tokenizer get the whole text."""
+    A byte-level tokenizer never joins a visible character with the blank after it, nor a letter with the
+    punctuation after it, so a text can be cut there and each distinct piece encoded once. Other kinds of
+    tokenizer get the whole text."""
 
     def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -36,24 +51,22 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = _Numbered()
         self._ids, self._ends, self._used = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), 0
 
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), 20_000):
-            part = pieces[at : at + 20_000]
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-            while self._used + len(flat) > len(self._ids):
-                self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
-            while len(self._known) + len(part) + 1 > len(self._ends):
-                self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
-            self._ids[self._used : self._used + len(flat)] = flat
-            first = len(self._known)
-            self._ends[first + 1 : first + 1 + len(part)] = self._used + np.cumsum(sizes)
-            self._used += len(flat)
-            self._known.update(zip(part, range(first, first + len(part))))
+    def _learn(self) -> None:
+        """Encode the new pieces and append their ids."""
+        first, self._known.new, new = len(self._known) - len(self._known.new), [], self._known.new
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        used = self._used + int(sizes.sum())
+        while used > len(self._ids):
+            self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
+        while len(self._known) >= len(self._ends):
+            self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
+        self._ids[self._used : used] = np.fromiter(chain.from_iterable(found), np.uint32, used - self._used)
+        self._ends[first + 1 : len(self._known) + 1] = self._used + np.cumsum(sizes)
+        self._used = used
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
@@ -63,10 +76,9 @@ class Encoder:
         if len(self._known) > self._remembered:
             self._forget()
         pieces = _PIECE.findall(text)
-        new = [p for p in dict.fromkeys(pieces) if p not in self._known]
-        if new:
-            self._learn(new)
         at = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+        if self._known.new:
+            self._learn()
         begins, sizes = self._ends[at], self._ends[at + 1] - self._ends[at]
         shift = begins - np.concatenate(([0], np.cumsum(sizes)[:-1]))
         return self._ids[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
