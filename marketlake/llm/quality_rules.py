@@ -51,7 +51,8 @@ def _repeat_words(words: Column) -> Column:
             lambda starts: covered(starts, 3)))
 
     # Most texts repeat nothing, which a hash set shows without sorting.
-    return let(hashes(words), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
+    # ``let`` keeps the words from being split anew for each window when a filter is pushed down to here.
+    return let(let(words, hashes), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
                .otherwise(repeated(h)))
 
 
@@ -158,5 +159,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFr
     The texts are measured again instead of joined with the verdicts, so they never pass a shuffle."""
     measured = stored(measure(docs.select("doc_id", "text", "lang")).drop("text"), "measures")
     cutoffs = stored(certified_cutoffs(measured, labels, risk), "cutoffs")
-    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "doc_id", "text", "lang")
-    return judged(measure(own), cutoffs).filter("kept").select("_row.*")
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "text", "lang")
+    # Exploding the one struct keeps the filter above the measures, which are then taken once.
+    once = measure(own).select("_row", "lang", F.explode(F.array(F.struct(*MEASURES))).alias("_m")).select("_row", "lang", "_m.*")
+    return judged(once, cutoffs).filter("kept").select("_row.*")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import decontamination, html_text, mixing, ngram_join, quality_rules, token_counts, token_files, warc
+from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, quality_rules, token_counts, token_files, warc
 from marketlake.session import new_run_dir
 
 
@@ -67,3 +67,14 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def section_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every line of every document, encoded in its context."""
     return token_counts.section_tokens(table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The co-trained classifier's score of every document."""
+    docs = table(spark, base, "documents")
+    return cotraining.score(docs, cotraining.train(docs, table(spark, base, "labels")))
+
+
+def line_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the lines that repeat, exactly or nearly, earlier in the corpus."""
+    return line_dedup.without_repeats(table(spark, base, "documents")).select("doc_id", "text", "n_removed")
