@@ -152,4 +152,4 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     taken = stored(copies(word_sizes(docs), mix).select("doc_id", "source", "size", "copies"), "copies")
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), size_of("text").alias("words"))
     same = F.col("row.doc_id").eqNullSafe(taken.doc_id) & F.col("row.source").eqNullSafe(taken.source) & (F.col("words") == taken.size)
-    return own.join(taken.filter("copies > 0"), same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    return own.join(taken.filter("copies > 0").hint("merge"), same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
