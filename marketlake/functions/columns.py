@@ -44,7 +44,7 @@ def finite(c) -> Column:
 def parse_quote_time(c) -> Column:
     """Vendor quote-time text to a UTC timestamp; NULL when the text is not an accepted form
     or names an impossible date."""
-    s = F.trim(col_(c))
+    s = col_(c)
     iso = (F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
            .when(F.substring(s, 11, 1) == " ", F.concat(F.regexp_replace(s, " ", "T"), F.lit("Z")))
            .otherwise(s))

@@ -125,7 +125,7 @@ def rolling_corr_matrix(returns: DataFrame, sector_of: DataFrame, window: int =
 def avg_pairwise_corr(returns: DataFrame, sector_of: DataFrame, window: int = 60, min_periods: int = 30) -> DataFrame:
     """Mean of the non-NULL rolling pair correlations per sector and calendar date; a date qualifies
     from the sector's ``min_periods``-th row on (counting the first row with its NULL return)."""
-    p = rolling_pair_corr(returns, sector_of, window, min_periods, drop_empty_dates=False)
+    p = rolling_pair_corr(returns, sector_of, window, 2, drop_empty_dates=False)
     avg = p.filter(F.col("_i") >= min_periods).groupBy("sector", "ts").agg(F.avg("corr").alias("avg_corr"))
     dates = returns.join(sector_of, "symbol").select("sector", "ts").distinct()
     return dates.join(avg, ["sector", "ts"], "left")

@@ -9,6 +9,7 @@ and returns its main table as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,15 +280,17 @@ def vendor_landing(spark: SparkSession, base: str, out: str | None = None) -> Da
     raw = lake.vendor_payloads
     if seen is not None:
         raw = raw.join(seen.select("payload_id"), "payload_id", "left_anti")
+    # A batch has its own folders until its status is recorded, so a rerun after a stop replaces them.
+    batch = f"batch={status_store.version() + 1}"
     status = P.landing_status(raw)
     status.write.mode("overwrite").parquet(f"{out}/_batch_status")
     status = spark.read.parquet(f"{out}/_batch_status")
     accepted = raw.join(status.filter(F.col("status") == "accepted").select("payload_id"), "payload_id", "left_semi")
     status.filter(F.col("status") == "rejected").join(raw.dropDuplicates(["payload_id"]).select("payload_id", "body"),
-                                                      "payload_id").write.mode("append").parquet(f"{out}/quarantine")
+                                                      "payload_id").write.mode("overwrite").parquet(f"{out}/quarantine/{batch}")
     for name, fn in (("series", P.series_bars), ("chain", P.chain_records), ("fx_quote", P.fx_quotes),
                      ("profile", P.profiles), ("listing", P.listing_rows)):
-        fn(accepted).write.mode("append").parquet(f"{out}/{name}")
+        fn(accepted).write.mode("overwrite").parquet(f"{out}/{name}/{batch}")
     merged = status if seen is None else seen.unionByName(status)
     status_store.commit(merged, f"landing-{status_store.version() + 1}")
     return status_store.read()
@@ -317,15 +320,25 @@ def csv_sink(spark: SparkSession, base: str, out: str | None = None, float_forma
 
 # ---------------------------------------------------------------- forecasting cycle
 
+def _kept_registry(given: DataFrame, path: str) -> DataFrame:
+    """The registry stored at ``path`` with the given models it lacks; models trained earlier stay."""
+    spark = given.sparkSession
+    try:
+        given = given.join(spark.read.parquet(path).select("model_id"), "model_id", "left_anti").select(*given.columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    given.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Train a sequence model for every symbol with enough history and append them, with scaler
     bounds, parameters and losses, as a new version to a copy of the registry under ``out``."""
     from marketlake.operators import forecast as FC
     lake = _lake(spark, base)
     out = out or new_run_dir(spark, "model_table")
-    registry = lake.model_registry
-    registry.write.mode("overwrite").parquet(f"{out}/registry")
-    stored = spark.read.parquet(f"{out}/registry")
+    stored = _kept_registry(lake.model_registry, f"{out}/registry")
     prices = FC.price_history(B.latest_bars(lake.bars))
     scaled = FC.minmax_scale(prices)
     samples = FC.chrono_split(FC.lag_windows(scaled, "scaled"))
@@ -343,8 +356,7 @@ def forecast_run(spark: SparkSession, base: str, out: str | None = None) -> Data
     from marketlake.operators import forecast as FC
     lake = _lake(spark, base)
     out = out or new_run_dir(spark, "forecast_run")
-    lake.model_registry.write.mode("overwrite").parquet(f"{out}/registry")
-    stored = spark.read.parquet(f"{out}/registry")
+    stored = _kept_registry(lake.model_registry, f"{out}/registry")
     bars = B.latest_bars(lake.bars)
     version = stored.select(F.max("version") + F.expr("INTERVAL 1 DAY")).scalar()
     new, _ = FC.forecast_run(stored, bars, version)

@@ -16,7 +16,7 @@ from marketlake.operators import options as O
 from marketlake.session import ensure_utc
 from marketlake.sources.tables import Lake
 
-ASOF = dt.datetime(2024, 12, 20, 21, 0, 0)
+ASOF = dt.datetime(2024, 12, 20, 21, 0, 0, tzinfo=dt.timezone.utc)
 ALLOWED_PAIRS = ("EURUSD", "USDJPY", "GBPUSD")
 
 

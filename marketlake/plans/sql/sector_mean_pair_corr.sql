@@ -22,7 +22,7 @@ sr AS (SELECT r.symbol, r.ts, r.ret, s.sector FROM rets r JOIN sec s USING (symb
 p AS (SELECT x.sector, x.ts, x.symbol AS a, y.symbol AS b, x.ret AS xr, y.ret AS yr
       FROM sr x JOIN sr y ON x.sector = y.sector AND x.ts = y.ts AND x.symbol < y.symbol),
 c AS (SELECT sector, ts,
-             CASE WHEN regr_count(yr, xr) OVER w >= 30 AND regr_sxx(yr, xr) OVER w > 0 AND regr_syy(yr, xr) OVER w > 0
+             CASE WHEN regr_count(yr, xr) OVER w >= 2 AND regr_sxx(yr, xr) OVER w > 0 AND regr_syy(yr, xr) OVER w > 0
                   THEN corr(yr, xr) OVER w END AS corr,
              row_number() OVER (PARTITION BY sector, a, b ORDER BY ts) AS i
       FROM p WINDOW w AS (PARTITION BY sector, a, b ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)),

@@ -77,7 +77,7 @@ def csv_sink(df: DataFrame, path: str, keys: Sequence[str], ts: str | None = Non
     order = [*keys, *([ts] if ts else [])]
     out = df
     if float_format:
-        out = out.select(*[F.format_string(float_format, F.col(f.name)).alias(f.name)
+        out = out.select(*[F.when(F.col(f.name).isNotNull(), F.format_string(float_format, F.col(f.name))).alias(f.name)
                            if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
                            for f in df.schema.fields])
     n = partitions or df.sparkSession.sparkContext.defaultParallelism

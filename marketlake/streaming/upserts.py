@@ -61,9 +61,11 @@ def upsert_bar_batches(spark: SparkSession, root: str, batches: Iterable[tuple[s
 
 
 def batches_by_year(bars: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The bars table cut into batches by the year of ``loaded_at``, oldest first."""
-    years = [r[0] for r in bars.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    return [(f"loaded-{y}", bars.filter(F.year("loaded_at") == y)) for y in years]
+    """The bars table cut into batches by the year of ``loaded_at``, oldest first.
+
+    A batch is named by what it holds, so that a year with rows loaded since is merged again."""
+    years = bars.groupBy(F.year("loaded_at").alias("y")).agg(F.count("*").alias("n"), F.unix_micros(F.max("loaded_at")).alias("last")).orderBy("y")
+    return [(f"loaded-{y}-{n}-{last}", bars.filter(F.year("loaded_at") == y)) for y, n, last in years.collect()]
 
 
 def _hour_partials(ticks: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def _source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     """A parquet stream over a folder, or over one file named by its path (its folder filtered to it)."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.rstrip("/").endswith(".parquet"):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
