@@ -32,8 +32,7 @@ class Fuzzy:
         """A line shorter than a shingle is its only one."""
         return {line[i : i + self.shingle] for i in range(max(1, len(line) - self.shingle + 1))}
 
-    def similar(self, a: str, b: str) -> bool:
-        x, y = self.shingles(a), self.shingles(b)
+    def similar(self, x: set[str], y: set[str]) -> bool:
         both = len(x & y)
         return both >= self.similarity * (len(x) + len(y) - both)
 
@@ -67,9 +66,7 @@ def signatures(lines: list[str], how: Fuzzy) -> tuple[np.ndarray, np.ndarray]:
     for band in range(how.bands):
         key = np.full(len(lines), band + 1, np.uint64)
         for f in factors[band * how.rows : (band + 1) * how.rows]:
-            permuted = small * f
-            permuted ^= permuted >> np.uint32(15)
-            key = mix(key ^ np.minimum.reduceat(permuted * (f ^ np.uint32(0x5BD1E994)), starts).astype(np.uint64), 7)
+            key = mix(key ^ np.minimum.reduceat(small * f, starts).astype(np.uint64), 7)
         bands.append(key)
     return whole.view(np.int64), np.stack(bands, 1).view(np.int64)
 
@@ -102,7 +99,7 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
                 rows = [(x["id"], parts[x["line"]].strip()) for x in lines.as_py() if x["line"] < len(parts)]
                 yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["id", "line_text"])
 
-    return docs.filter("text is not null").join(wanted, "doc_id").select("text", "lines").mapInArrow(read, "id long, line_text string").dropDuplicates(["id"])
+    return docs.filter("text is not null").join(wanted.hint("merge"), "doc_id").select("text", "lines").mapInArrow(read, "id long, line_text string").dropDuplicates(["id"])
 
 
 def repeated_lines(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
@@ -123,7 +120,11 @@ def repeated_lines(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [how.similar(a.as_py(), b.as_py()) for a, b in zip(batch.column(2), batch.column(3))]
+            same, known, own = [], None, set()
+            for first, a, b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                if first != known:  # the lines of a bucket follow each other
+                    known, own = first, how.shingles(b.as_py())
+                same.append(how.similar(how.shingles(a.as_py()), own))
             yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
 
     one, two = texts.select("id", F.col("line_text").alias("a")), texts.select(F.col("id").alias("first"), F.col("line_text").alias("b"))
@@ -141,6 +142,6 @@ def without_repeats(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, their number; other columns stay."""
     gone = stored(repeated_lines(docs, how).withColumnRenamed("lines", "_gone"), "removed_lines")
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_gone", i))
-    found = docs.join(gone, "doc_id", "left")
+    found = docs.join(gone.hint("merge"), "doc_id", "left")
     return found.select(*(F.col(f"`{c}`") if c != "text" else F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
                           for c in docs.columns if c != "n_removed"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"))
