@@ -35,7 +35,7 @@ class Encoder:
     punctuation after it, so a text can be cut there and each distinct piece encoded once. Other kinds of
     tokenizer get the whole text."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
