@@ -38,12 +38,13 @@ def panel_returns(bars: DataFrame) -> DataFrame:
     return simple_return(p, ["symbol"], "ts", "close_filled", pad=False).select("symbol", "ts", "ret")
 
 
-def complete_dates(bars: DataFrame, value: str = "close") -> DataFrame:
-    """Dates on which every symbol that ever has a value has one, with that symbol count."""
+def complete_dates(bars: DataFrame, value: str = "close", every: bool = True) -> DataFrame:
+    """Dates on which every symbol that ever has a value has one, with that symbol count; without
+    ``every``, the dates on which any symbol has one."""
     have = bars.filter(F.col(value).isNotNull())
     n = have.select(F.count_distinct("symbol")).scalar()
     per = have.groupBy("ts").agg(F.count_distinct("symbol").alias("n_symbols"))
-    return per.filter(F.col("n_symbols") == n)
+    return per.filter(F.col("n_symbols") == n) if every else per
 
 
 def on_complete_dates(returns: DataFrame, key: str = "symbol", value: str = "ret") -> DataFrame:

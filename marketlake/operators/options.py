@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import normalize_option_type, side_of
@@ -124,11 +124,11 @@ def union_picks(quotes: DataFrame, asof=None) -> DataFrame:
     return sel.join(won, ["underlying", "expiration"])
 
 
-def atm_rows(live: DataFrame) -> DataFrame:
-    """The at-the-money row per (underlying, expiration): least ``abs(abs(delta) - 0.5)`` (ties by
+def atm_rows(live: DataFrame, keys: Sequence[str] = ("underlying", "expiration")) -> DataFrame:
+    """The at-the-money row per key, by default (underlying, expiration): least ``abs(abs(delta) - 0.5)`` (ties by
     quote id) among rows with a delta; for groups without any delta, the strike nearest the
     group's median strike (ties by quote id)."""
-    g = ["underlying", "expiration"]
+    g = list(keys)
     keep = [c for c in live.columns if c not in g]
     by_delta = F.min_by(F.struct(*keep), F.when(F.col("delta").isNotNull(),
                                                 F.struct(F.abs(F.abs(F.col("delta")) - 0.5), F.col("quote_id"))))
@@ -175,6 +175,25 @@ def iv_term_structure(live: DataFrame, atm: DataFrame) -> DataFrame:
                     lvl.alias("iv_level"), slope.alias("iv_slope"), curv.alias("iv_curvature"))
 
 
+def iv_rank_history(quotes: DataFrame, near: int = 19, far: int = 60) -> DataFrame:
+    """Daily one-month implied volatility per underlying and its place in the range seen so far.
+
+    ``iv_1m`` is the mean over expirations ``near`` to ``far`` days ahead of the at-the-money quote's
+    volatility, from each contract's last quote of the day. ``iv_rank`` is 0 at the lowest and 1 at the
+    highest value up to that day, NULL while they are equal."""
+    q = distinct_quotes(quotes).withColumn("day", F.to_date("quote_ts"))
+    q = q.filter(F.datediff("expiration", "day").between(near, far)).withColumn("option_type", normalize_option_type("option_type"))
+    last = top1(q, ["day", *CONTRACT], F.struct("quote_ts", "quote_id"),
+                ["quote_id", "delta", "implied_volatility"], largest=True)
+    iv = (atm_rows(last, ["underlying", "day", "expiration"]).groupBy("underlying", "day")
+          .agg(F.avg("implied_volatility").alias("iv_1m")).filter(F.col("iv_1m").isNotNull()))
+    w = Window.partitionBy("underlying").orderBy("day")
+    past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lo, hi = F.min("iv_1m").over(past), F.max("iv_1m").over(past)
+    return iv.select("underlying", "day", "iv_1m", (F.col("iv_1m") - F.lag("iv_1m").over(w)).alias("iv_change"),
+                     F.try_divide(F.col("iv_1m") - lo, hi - lo).alias("iv_rank"))
+
+
 def chain_flow_totals(live: DataFrame) -> DataFrame:
     """Total volume and open interest per underlying over live quotes (0 when none is known)."""
     return live.groupBy("underlying").agg(

@@ -3,10 +3,11 @@ search and display labels. Listings and sector maps are dimension tables (one ro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import clean_symbol
+from marketlake.operators.bars import latest_bars, simple_return
 
 
 def first_listing(listings: DataFrame) -> DataFrame:
@@ -81,6 +82,23 @@ def universe_screen(listings: DataFrame, sector_map: DataFrame, exchange: str, s
     return f.join(keep, "symbol", "left_semi").select("symbol", "name", "exchange", "status")
 
 
+def risk_return_screen(bars: DataFrame, listings: DataFrame, sector_map: DataFrame, top: int = 15) -> DataFrame:
+    """The ``top`` active stocks of every exchange and sector by annual return over annual volatility
+    of their adjusted closes, ties by symbol. Symbols with fewer than two returns or no volatility
+    are left out; a symbol counts in every sector the map gives it."""
+    returns = simple_return(latest_bars(bars).filter("adjusted_close > 0"), ["symbol"], "ts", "adjusted_close")
+    stats = returns.groupBy("symbol").agg(F.count("ret").alias("n"), (F.avg("ret") * 252).alias("ann_return"),
+                                          (F.stddev_samp("ret") * 252 ** 0.5).alias("ann_vol")).filter("n >= 2 and ann_vol > 0")
+    stocks = first_listing(listings).filter("lower(status) = 'active' and lower(asset_type) = 'stock' and exchange is not null")
+    in_sector = sector_map.select(clean_symbol("symbol").alias("symbol"), F.lower(F.trim("sector")).alias("sector"))
+    rows = (stats.join(stocks.select("symbol", "exchange"), "symbol")
+            .join(in_sector.filter("sector is not null").distinct(), "symbol")
+            .withColumn("ratio", F.col("ann_return") / F.col("ann_vol")))
+    rank = F.row_number().over(Window.partitionBy("exchange", "sector").orderBy(F.desc("ratio"), "symbol"))
+    return rows.withColumn("rank", rank).filter(F.col("rank") <= top).select(
+        "exchange", "sector", "rank", "symbol", "n", "ann_return", "ann_vol", "ratio")
+
+
 def safe_label(label: Column) -> Column:
     """Keeps letters, digits, space, parentheses, dot, dash and underscore."""
     return F.regexp_replace(label, r"[^A-Za-z0-9 ().\-_]", "")

@@ -114,8 +114,8 @@ def _long(df: DataFrame, key: str | None, cols, block: str) -> DataFrame:
 
 def equity_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The equity feature and risk run over one universe. Time features (benchmark correlation,
-    average pairwise correlation per sector, volatility regimes, macro factors, ETF-flow averages
-    and option call/put flow) are returned as one long table ``(block, key, ts, feature, value)``;
+    average pairwise correlation per sector, volatility and return regimes, PCA scores, macro factors,
+    ETF-flow averages and option call/put flow) are returned as one long table ``(block, key, ts, feature, value)``;
     PCA loadings, DCC correlations, copula and tail correlations and the spanning tree with its
     centrality are written under ``out``."""
     lake = _lake(spark, base)
@@ -128,10 +128,18 @@ def equity_features(spark: SparkSession, base: str, out: str | None = None) -> D
     simple = B.simple_return(bars, ["symbol"], "ts", "close")
     basket = D.basket_return(simple, sec)
     hmm = R.hmm_regime(basket.withColumn("abs_ret", F.abs("basket_ret")), "sector", "abs_ret")
+    # Complete-date returns feed PCA, EWMA, DCC and the normal scores, and the scores feed both
+    # copula outputs: each is written once under the run folder and read back by its consumers.
+    D.on_complete_dates(rets).write.mode("overwrite").parquet(f"{out}/complete_returns")
+    complete = spark.read.parquet(f"{out}/complete_returns")
+    K.pca_returns(complete).write.mode("overwrite").parquet(f"{out}/pca")
+    pca = K.pca_return_scores(complete, spark.read.parquet(f"{out}/pca"))
     blocks = [
         _long(D.corr_to_benchmark(rets), "symbol", ["corr_bench_60"], "benchmark_corr"),
         _long(D.avg_pairwise_corr(rets, sec), "sector", ["avg_corr"], "pairwise_corr"),
         _long(hmm, "sector", ["p0", "p1", "state"], "vol_regime"),
+        _long(R.hmm_regime(basket, "sector", "basket_ret"), "sector", ["p0", "p1", "state"], "return_regime"),
+        _long(pca.withColumn("key", F.concat(F.lit("pc"), F.col("pc").cast("string"))), "key", ["score"], "pca"),
         _long(M.macro_factors(lake.macro_series), None, ["term_spread", "fed_tone"], "macro"),
         _long(M.flow_moving_avg(lake.macro_series), "name", ["flow_ma5"], "etf_flow"),
         _long(O.call_put_flow(lake.option_flow).withColumnRenamed("trade_date", "ts"), None,
@@ -140,11 +148,6 @@ def equity_features(spark: SparkSession, base: str, out: str | None = None) -> D
     time_features = blocks[0]
     for b in blocks[1:]:
         time_features = time_features.unionByName(b)
-    # Complete-date returns feed PCA, EWMA, DCC and the normal scores, and the scores feed both
-    # copula outputs: each is written once under the run folder and read back by its consumers.
-    D.on_complete_dates(rets).write.mode("overwrite").parquet(f"{out}/complete_returns")
-    complete = spark.read.parquet(f"{out}/complete_returns")
-    K.pca_returns(complete).write.mode("overwrite").parquet(f"{out}/pca")
     K.dcc_corr_cov(complete, K.ewma_vol(complete)).write.mode("overwrite").parquet(f"{out}/dcc")
     D.gaussian_scores(complete).write.mode("overwrite").parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
@@ -199,7 +202,7 @@ def pca_features(block: DataFrame, key: str = "pair", cols=("mom_5", "mom_21", "
 def fx_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The FX feature run: the per-pair block (momentum, volatility, carry) returned as a long table
     ``(block, key, ts, feature, value)`` together with cross-asset correlation, macro, flows, PCA
-    scores, the DCC-like correlation and switching-regime probabilities; joint-tail copula
+    scores, the DCC-like correlation, regimes and policy-rate z-scores; joint-tail copula
     correlations and the spanning tree are written under ``out``."""
     lake = _lake(spark, base)
     out = out or new_run_dir(spark, "fx_features")
@@ -227,6 +230,8 @@ def fx_features(spark: SparkSession, base: str, out: str | None = None) -> DataF
               ["score"], "pca"),
         _long(K.dcc_proxy(rets).withColumn("key", F.concat_ws(":", "a", "b")), "key", ["corr"], "dcc"),
         _long(regime, "pair", ["prob"], "regime"),
+        _long(R.hmm_pair_regime(rets), "pair", ["flag"], "pair_regime"),
+        _long(X.rate_change_zscore(lake.macro_series), "currency", ["z"], "policy_rate"),
     ]
     feats = parts[0]
     for p in parts[1:]:
@@ -235,10 +240,7 @@ def fx_features(spark: SparkSession, base: str, out: str | None = None) -> DataF
     complete = spark.read.parquet(f"{out}/complete_returns")
     scores = D.gaussian_scores(complete, "pair", "log_ret", offset=0.0)
     D.joint_tail_corr(scores).write.mode("overwrite").parquet(f"{out}/copula")
-    dist = D.score_corr(D.gaussian_scores(complete, "pair", "log_ret"), "pair").select(
-        F.col("a").alias("u"), F.col("b").alias("v"),
-        F.sqrt(2 * (1 - F.least(F.greatest(F.col("corr"), F.lit(-0.999)), F.lit(0.999)))).alias("distance"))
-    K.spanning_forest(dist.filter(F.col("distance").isNotNull())).write.mode("overwrite").parquet(f"{out}/mst")
+    K.return_tree(rets).write.mode("overwrite").parquet(f"{out}/mst")
     feats.write.mode("overwrite").partitionBy("block").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 

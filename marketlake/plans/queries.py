@@ -13,7 +13,7 @@ from marketlake.operators import bars as B
 from marketlake.operators import fx as X
 from marketlake.operators import macro as M
 from marketlake.operators import options as O
-from marketlake.session import ensure_utc
+from marketlake.session import ensure_utc, materialize
 from marketlake.sources.tables import Lake
 
 ASOF = dt.datetime(2024, 12, 20, 21, 0, 0, tzinfo=dt.timezone.utc)
@@ -351,6 +351,13 @@ def pca_returns(spark, base) -> DataFrame:
     return pr(_complete_returns(_lake(spark, base)))
 
 
+def pca_returns_scores(spark, base) -> DataFrame:
+    from marketlake.operators.risk import pca_return_scores
+    from marketlake.operators.risk import pca_returns as pr
+    r = materialize(_complete_returns(_lake(spark, base)))
+    return pca_return_scores(r, pr(r))
+
+
 def pca_cross_section(spark, base) -> DataFrame:
     from marketlake.operators.risk import pca_cross_section as pc
     return pc(option_features(spark, base), "underlying", O.FEATURE_COLUMNS)
@@ -371,6 +378,21 @@ def mst_centrality(spark, base) -> DataFrame:
     return degree_centrality(corr_mst(spark, base), members)
 
 
+def fx_feature_mst(spark, base) -> DataFrame:
+    from marketlake.operators.risk import return_tree
+    return return_tree(materialize(fx_returns(spark, base)))
+
+
+def iv_rank_history(spark, base) -> DataFrame:
+    return O.iv_rank_history(_lake(spark, base).option_quotes)
+
+
+def risk_return_screen(spark, base) -> DataFrame:
+    from marketlake.operators.universe import risk_return_screen as screen
+    lake = _lake(spark, base)
+    return screen(lake.bars, lake.listings, lake.sector_map)
+
+
 def feature_mst(spark, base) -> DataFrame:
     from marketlake.operators.risk import feature_tree
     return feature_tree(option_features(spark, base), "underlying", O.FEATURE_COLUMNS)
