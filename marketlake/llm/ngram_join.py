@@ -185,8 +185,13 @@ def similar_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
 
 
 def keep_one_per_group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, with their columns unchanged; of repeated
-    rows of a doc_id, one. Rows without a doc_id stay."""
-    gone = stored(similar_groups(docs, how).filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
-    kept = docs.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
-    return kept
+    """The rows of ``docs`` that are the first of their group, with their columns unchanged.
+
+    Of rows that repeat both doc_id and text, one stays. Rows without a doc_id stay."""
+    groups = stored(similar_groups(docs, how), "groups").filter("doc_id is not null")
+    gone = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
+    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    once = docs.join(repeated, "doc_id", "left_anti").join(gone, "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    return once.select(*own).union(again.select(*own))

@@ -51,6 +51,7 @@ def test_similar_groups(docs, rows):
         assert got == {i: (len(s), root[i]) for i, s in sets.items()}
     kept = ngram_join.keep_one_per_group(docs, ngram_join.Similarity(4, 85))
     assert kept.columns == docs.columns and kept.count() == len(set(root.values())) + 1
+    assert ngram_join.keep_one_per_group(docs.union(docs.filter("doc_id > 3")), ngram_join.Similarity(4, 85)).count() == kept.count()
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
