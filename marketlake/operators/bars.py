@@ -173,14 +173,29 @@ def validate_bars(raw: DataFrame, columns: Sequence[str] = (*BAR_PRICES, "volume
     return out
 
 
+def ordered_counts(df: DataFrame, keys: Sequence[str], ts: str, order: str, counts: dict[str, Column],
+                   block: int = 1_000_000) -> DataFrame:
+    """``rows``, ``counts`` and ``unsorted`` (rows with an earlier ``ts`` than the row before them in
+    ``order``, a whole-number id) per key and block of ``block`` ids; add them up for totals.
+
+    A hot key is sorted block by block; only each block's first and last time meet the next block's."""
+    t = df.withColumn("_block", F.floor(F.col(order) / block))
+    t = t.withColumn("_unsorted", F.coalesce(F.col(ts) < F.lag(ts).over(_w([*keys, "_block"], order)), F.lit(False)))
+    edge = F.struct(F.col(order).alias("id"), F.col(ts).alias("ts"))
+    parts = t.groupBy(*keys, "_block").agg(
+        F.count("*").alias("rows"), *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in counts.items()],
+        F.count_if("_unsorted").alias("_inside"), F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    across = F.coalesce(F.col("_first.ts") < F.lag("_last.ts").over(_w(keys, "_block")), F.lit(False))
+    return parts.select(*keys, "rows", *counts, (F.col("_inside") + across.cast("long")).alias("unsorted"))
+
+
 def validation_summary(raw: DataFrame, required: Sequence[str], ts: str, keys: Sequence[str], order: str) -> DataFrame:
     """Table-level report: missing required columns, emptiness, unsorted rows and NULLs per column.
-    One row per (check, column) with a count; computed in one aggregate pass."""
+    One row per (check, column) with a count."""
     present = [c for c in required if c in raw.columns]
-    w = _w(keys, order)
-    flagged = raw.withColumn("_unsorted", F.coalesce(F.col(ts) < F.lag(ts).over(w), F.lit(False)))
-    agg = flagged.agg(F.count("*").alias("rows"), F.count_if("_unsorted").alias("unsorted"),
-                      *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in present])
+    nulls = {f"null_{c}": F.col(c).isNull() for c in present}
+    parts = ordered_counts(raw, keys, ts, order, nulls)
+    agg = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "unsorted", *nulls)])
     pieces = ["'empty', CAST(NULL AS STRING), CAST(rows = 0 AS BIGINT)", "'unsorted', '" + ts + "', unsorted"]
     pieces += [f"'null_count', '{c}', null_{c}" for c in present]
     pieces += [f"'missing_column', '{c}', CAST(1 AS BIGINT)" for c in required if c not in raw.columns]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import normalize_option_type, side_of
+from marketlake.operators.bars import ordered_counts
 
 TERM_TARGET_DAYS = (7, 30, 90)
 TARGET_DELTAS = (0.10, 0.25, 0.50)
@@ -234,9 +235,6 @@ def call_put_flow(flow: DataFrame) -> DataFrame:
 def validate_chain(quotes: DataFrame) -> DataFrame:
     """Chain quality counts per underlying (copies counted): missing prices, deltas and currency,
     crossed markets, expired quotes, unknown option types and rows out of time order by quote id."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("underlying").orderBy("quote_id")
-    t = quotes.withColumn("_unsorted", F.coalesce(F.col("quote_ts") < F.lag("quote_ts").over(w), F.lit(False)))
     checks = {
         "missing_price": F.col("bid").isNull() | F.col("ask").isNull(),
         "missing_delta": F.col("delta").isNull(),
@@ -244,12 +242,12 @@ def validate_chain(quotes: DataFrame) -> DataFrame:
         "crossed": F.col("bid") > F.col("ask"),
         "expired": F.col("expiration") < F.to_date("quote_ts"),
         "bad_type": ~F.upper("option_type").isin("C", "P", "CALL", "PUT"),
-        "unsorted": F.col("_unsorted"),
     }
-    agg = t.groupBy("underlying").agg(F.count("*").alias("n_rows"),
-                                      *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in checks.items()])
-    stack = ", ".join(f"'{k}', {k}" for k in checks)
-    return agg.selectExpr("underlying", f"stack({len(checks)}, {stack}) AS (check, n_bad)", "n_rows")
+    names = [*checks, "unsorted"]
+    parts = ordered_counts(quotes, ["underlying"], "quote_ts", "quote_id", checks)
+    agg = parts.groupBy("underlying").agg(F.sum("rows").alias("n_rows"), *[F.sum(k).alias(k) for k in names])
+    stack = ", ".join(f"'{k}', {k}" for k in names)
+    return agg.selectExpr("underlying", f"stack({len(names)}, {stack}) AS (check, n_bad)", "n_rows")
 
 
 def option_type_counts(quotes: DataFrame) -> DataFrame:

@@ -38,11 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stored tables between runs write under it. On a
-    cluster it must be set to shared storage; it is read from the session and never
-    replaced once set.
+    cluster it must be set to shared storage, or this raises ``ValueError``; it is read from
+    the session and never replaced once set.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # Unset (a local session): fall back to a folder inside the session's warehouse, the
         # place its managed tables live, and use it as the checkpoint folder too.
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlake"

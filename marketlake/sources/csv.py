@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -13,22 +13,30 @@ from marketlake.operators.universe import display_label, first_listing, safe_lab
 
 # Case-insensitive vendor header aliases per table profile, canonical name first.
 ALIASES = {
-    "equity": {"ts": ["timestamp", "time", "datetime", "date", "ts"], "symbol": ["symbol", "ticker", "sym"],
+    "equity": {"ts": ["timestamp", "datetime", "date", "time", "ts"], "symbol": ["symbol", "ticker", "sym"],
                "currency": ["currency", "curr"], "open": ["open", "o"], "high": ["high", "h"], "low": ["low", "l"],
-               "close": ["close", "c"], "volume": ["volume", "v"],
+               "close": ["close", "c", "price", "last"], "volume": ["volume", "v"],
                "adjusted_close": ["adjusted_close", "adj close", "adj_close"]},
-    "fx": {"ts": ["timestamp", "time", "datetime", "date", "ts"], "pair": ["pair", "symbol"], "mid": ["mid", "price"],
+    "fx": {"ts": ["timestamp", "datetime", "date", "time", "ts"], "pair": ["pair", "symbol"], "mid": ["mid", "price"],
            "bid": ["bid"], "ask": ["ask"]},
-    "option": {"ts": ["timestamp", "time", "datetime", "date", "ts", "quote_ts"],
+    "option": {"ts": ["timestamp", "datetime", "date", "time", "ts", "quote_ts"],
                "symbol": ["symbol", "underlying", "ticker"], "expiry": ["expiry", "expiration", "exp"],
                "option_type": ["option_type", "type", "cp", "optiontype"], "currency": ["currency", "curr"],
                "strike": ["strike", "strikeprice"]},
     "option_features": {"symbol": ["symbol", "underlying", "ticker", "root"],
                         "expiration": ["expiration", "expiry", "maturity", "exp_date"],
                         "implied_volatility": ["implied_volatility", "iv", "impl_vol", "impliedvol"],
-                        "vega": ["vega", "nu"], "open_interest": ["open_interest", "openinterest", "oi"],
-                        "timestamp": ["timestamp", "quote_time", "quote_ts", "date", "datetime", "time"]},
+                        "delta": ["delta"], "gamma": ["gamma"], "vega": ["vega", "nu"], "theta": ["theta"],
+                        "rho": ["rho"], "volume": ["volume", "vol"], "open_interest": ["open_interest", "openinterest", "oi"],
+                        "timestamp": ["timestamp", "quote_time", "quote_ts", "datetime", "date", "time"]},
+    "listing": {"symbol": ["symbol", "ticker"], "name": ["name"], "exchange": ["exchange"],
+                "asset_type": ["asset_type", "assettype"], "ipo_date": ["ipo_date", "ipodate"],
+                "delisting_date": ["delisting_date", "delistingdate"], "status": ["status"]},
 }
+# Types of the roles; the others that are not text are double.
+TYPES = {"ts": "timestamp", "timestamp": "timestamp", "expiry": "date", "expiration": "date", "ipo_date": "date",
+         "delisting_date": "date", "volume": "bigint", "open_interest": "bigint"}
+TEXT = ("symbol", "pair", "currency", "option_type", "name", "exchange", "asset_type", "status")
 REQUIRED = {"option_features": ("symbol", "expiration")}
 
 
@@ -56,18 +64,39 @@ def apply_profile(df: DataFrame, profile: str, keep_other: bool = True) -> DataF
 
 
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], profile: str = "equity",
-             symbol_from_file: bool = True, **options) -> DataFrame:
-    """Read headed CSV files into a typed table: headers renamed by the profile, numbers inferred,
-    and the symbol taken from each file's name when the files are one per symbol."""
-    reader = spark.read.options(header=True, inferSchema=True, **options)
-    df = reader.csv(paths)
-    if symbol_from_file:
-        stem = F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]+)", 1)
-        df = df.withColumn("_file_symbol", clean_symbol(stem))
-    df = apply_profile(df, profile)
-    if symbol_from_file and "symbol" in df.columns:
-        df = df.withColumn("symbol", F.coalesce(F.col("symbol").cast("string"), F.col("_file_symbol"))).drop("_file_symbol")
-    return df
+             symbol_from_file: bool = True, sep: str = ",", most_columns: int = 64) -> DataFrame:
+    """Read headed CSV files into a table with the profile's roles as typed columns.
+
+    Each file is read by its own header line, so files may differ in columns and their order. A role
+    without a column, and a value that doesn't fit its type, is NULL. A file whose header names no role
+    gives no rows. Where a file has no symbol column, the symbol is the start of the file's name. A value
+    must not hold a line break; lines are read up to ``most_columns`` values."""
+    lines = (spark.read.option("recursiveFileLookup", True).text(paths)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
+                     F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"))
+             .filter(F.trim("value") != ""))
+    schema = ", ".join(f"c{i} string" for i in range(most_columns))
+
+    def cells(line: str) -> Column:
+        return F.array(*[F.from_csv(line, schema, {"sep": sep})[f"c{i}"] for i in range(most_columns)])
+
+    roles = ALIASES[profile]
+    place = lambda n: F.nullif(F.array_position("names", n), F.lit(0))
+    heads = (lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+             .withColumn("names", F.transform(cells("header"), lambda c: F.coalesce(F.lower(F.trim(F.ltrim(c, F.lit("\ufeff")))), F.lit(""))))
+             .select("file", "header", F.struct(*[F.coalesce(*map(place, names)).cast("int").alias(r) for r, names in roles.items()]).alias("at_role"))
+             .filter(F.coalesce(*[F.col(f"at_role.{r}") for r in roles]).isNotNull()))
+    rows = (lines.drop("at").join(heads, "file").filter(F.col("value") != F.col("header"))
+            .select("file_name", "at_role", cells("value").alias("cells")))
+
+    def typed(role: str) -> Column:
+        text = F.nullif(F.trim(F.get("cells", F.col(f"at_role.{role}") - 1)), F.lit(""))
+        if role == "symbol" and symbol_from_file:
+            stem = clean_symbol(F.regexp_extract("file_name", r"^([^.]+)", 1))
+            return F.when(F.col("at_role.symbol").isNull(), stem).otherwise(text)
+        return text if role in TEXT else text.try_cast(TYPES.get(role, "double"))
+
+    return rows.select(*[typed(r).alias(r) for r in roles])
 
 
 def csv_sink(df: DataFrame, path: str, keys: Sequence[str], ts: str | None = None, float_format: str | None = None,
