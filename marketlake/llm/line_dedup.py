@@ -1,8 +1,8 @@
 """Removes lines that repeat across a corpus, exactly or nearly.
 
 Each line gets a MinHash signature of its character shingles. Lines that agree in a band of the signature
-are candidates; each is compared with the first of its bucket by exact Jaccard similarity, and union-find
-over the links that hold leaves one line of each component: the first by document and position.
+share a bucket. All pairs of a bucket are decided by exact Jaccard similarity, and union-find over the links
+that hold leaves one line of each component: the first by document and position.
 """
 
 from __future__ import annotations
@@ -12,29 +12,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
 
 from marketlake.llm.components import components
+from marketlake.llm.ngram_join import join_regions, tiles
 from marketlake.llm.tables import stored
 from marketlake.llm.words import mix
 
 
 @dataclass(frozen=True)
 class Fuzzy:
-    """At a similarity of 0.8, 7 bands of 4 rows find 97 of 100 pairs, and at 0.9 all but one in 3000."""
+    """Lines are near copies if their shingles have ``percent`` of their union in common.
+
+    At 80 percent, 7 bands of 4 rows bring 97 of 100 pairs into a common bucket, at 90 percent all but one
+    in 3000. ``block``: shingles of one side that a task compares at a time."""
 
     shingle: int = 9
-    similarity: float = 0.8
+    percent: int = 80
     bands: int = 7
     rows: int = 4
-
-    def shingles(self, line: str) -> set[str]:
-        """A line shorter than a shingle is its only one."""
-        return {line[i : i + self.shingle] for i in range(max(1, len(line) - self.shingle + 1))}
-
-    def similar(self, x: set[str], y: set[str]) -> bool:
-        both = len(x & y)
-        return both >= self.similarity * (len(x) + len(y) - both)
+    block: int = 1_000_000
 
 
 def split_lines(text: str | None) -> list[tuple[int, str]]:
@@ -42,25 +39,33 @@ def split_lines(text: str | None) -> list[tuple[int, str]]:
     return [(i, s) for i, line in enumerate((text or "").split("\n")) if (s := line.strip())]
 
 
-def signatures(lines: list[str], how: Fuzzy) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each line, and its bands as (lines, bands) hashes."""
+def hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each line, the hashes of all shingles, and where each line's begin.
+
+    A line shorter than a shingle is its only one."""
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     begins = np.cumsum(sizes) - sizes
     wide = codes.astype(np.uint64)
     place = np.arange(len(codes), dtype=np.uint64) - np.repeat(begins, sizes).astype(np.uint64)
     whole = mix(np.add.reduceat(mix((wide << np.uint64(32)) | (place & np.uint64(0xFFFFFFFF))), begins), 1)
-    padded = np.concatenate((wide, np.zeros(how.shingle, np.uint64)))
+    padded = np.concatenate((wide, np.zeros(size, np.uint64)))
     grams = np.zeros(len(codes), np.uint64)
-    for j in range(how.shingle):
+    for j in range(size):
         grams = grams * np.uint64(0x100000001B3) + padded[j : j + len(codes)]
-    counts = np.maximum(sizes - how.shingle + 1, 1)
-    grams = grams[np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))]
-    short = sizes < how.shingle
+    counts = np.maximum(sizes - size + 1, 1)
     starts = np.cumsum(counts) - counts
+    grams = grams[np.repeat(begins - starts, counts) + np.arange(int(counts.sum()))]
+    short = sizes < size
     grams[starts[short]] = whole[short]
+    return whole.view(np.int64), mix(grams), starts
+
+
+def signatures(lines: list[str], how: Fuzzy) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each line, and its bands as (lines, bands) hashes."""
+    whole, grams, starts = hashes(lines, how.shingle)
     # The low half of a product is a poor hash, so the mixed high half is permuted by odd factors.
-    small = (mix(grams) >> np.uint64(32)).astype(np.uint32)
+    small = (grams >> np.uint64(32)).astype(np.uint32)
     factors = mix(np.arange(how.bands * how.rows, dtype=np.uint64), 99).astype(np.uint32) | np.uint32(1)
     bands = []
     for band in range(how.bands):
@@ -68,10 +73,11 @@ def signatures(lines: list[str], how: Fuzzy) -> tuple[np.ndarray, np.ndarray]:
         for f in factors[band * how.rows : (band + 1) * how.rows]:
             key = mix(key ^ np.minimum.reduceat(small * f, starts).astype(np.uint64), 7)
         bands.append(key)
-    return whole.view(np.int64), np.stack(bands, 1).view(np.int64)
+    return whole, np.stack(bands, 1).view(np.int64)
 
 
-def _signed(docs: DataFrame, how: Fuzzy) -> DataFrame:
+def _places(docs: DataFrame, how: Fuzzy) -> DataFrame:
+    """``doc_id``, ``line`` and ``id``, the hash of its text, for every line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -81,11 +87,22 @@ def _signed(docs: DataFrame, how: Fuzzy) -> DataFrame:
                     continue
                 doc = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), [len(x) for x in found])))
                 numbers, lines = zip(*(x for one in found for x in one))
-                whole, bands = signatures(list(lines), how)
-                ends = pa.array(np.arange(0, bands.size + 1, how.bands, dtype=np.int32))
-                yield pa.record_batch([doc, pa.array(numbers, pa.int32()), pa.array(whole), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))], ["doc_id", "line", "id", "bands"])
+                yield pa.record_batch([doc, pa.array(numbers, pa.int32()), pa.array(hashes(list(lines), how.shingle)[0])], ["doc_id", "line", "id"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, line int, id long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, line int, id long")
+
+
+def _buckets(docs: DataFrame, how: Fuzzy) -> DataFrame:
+    """``band`` and ``id`` for every band of every line."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                lines = list({line for t in batch.column(0).slice(at, 200).to_pylist() for _, line in split_lines(t)})
+                if lines:
+                    whole, bands = signatures(lines, how)
+                    yield pa.record_batch([pa.array(bands.ravel()), pa.array(np.repeat(whole, how.bands))], ["band", "id"])
+
+    return docs.select("text").mapInArrow(read, "band long, id long")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -108,33 +125,29 @@ def repeated_lines(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
     Lines are compared without outer blanks; blank lines are never removed. Lines of rows without a
     doc_id are left alone; rows that repeat a doc_id are treated as one document. Equal lines are told
     by a 64-bit hash."""
-    signed = stored(_signed(docs.filter("doc_id is not null"), how), "signed_lines")
-    lines = signed.groupBy("id").agg(F.min(F.struct("doc_id", "line", "bands")).alias("x"), F.count("*").alias("n"))
-    lines = stored(lines.select("id", "x.*", "n"), "distinct_lines")
-
-    keys = lines.select("id", F.explode("bands").alias("band"))
-    first = keys.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("band", "first")
-    pairs = stored(keys.join(first, "band").filter("id <> first").select("id", "first").distinct(), "line_pairs")
-    wanted = pairs.select("id").union(pairs.select("first")).distinct()
-    texts = stored(_texts(docs, lines.join(wanted, "id").select("doc_id", "line", "id")), "line_texts")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same, known, own = [], None, set()
-            for first, a, b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-                if first != known:  # the lines of a bucket follow each other
-                    known, own = first, how.shingles(b.as_py())
-                same.append(how.similar(how.shingles(a.as_py()), own))
-            yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
-
-    one, two = texts.select("id", F.col("line_text").alias("a")), texts.select(F.col("id").alias("first"), F.col("line_text").alias("b"))
-    links = pairs.join(one, "id").join(two, "first").select("id", "first", "a", "b").mapInArrow(verify, "id long, first long")
+    docs = docs.filter("doc_id is not null")
+    places = stored(_places(docs, how), "line_places")
+    lines = stored(places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("x"), F.count("*").alias("n")).select("id", "x.*", "n"), "distinct_lines")
+
+    # The smallest id of a bucket is the pivot of its lines; buckets with the same pivot are one region.
+    bucket = W.partitionBy("band")
+    met = _buckets(docs, how).select(F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"), F.col("id").alias("member"))
+    regions = stored(met.filter("pivot <> last").select("pivot", "member").distinct(), "line_regions")
+    wanted = regions.select(F.col("member").alias("id")).distinct()
+    texts = stored(_texts(docs, lines.join(wanted, "id").select("doc_id", "line", "id")).withColumnRenamed("id", "member"), "line_texts")
+
+    def shingles(column: pa.ChunkedArray) -> list[np.ndarray]:
+        _, grams, starts = hashes(column.to_pylist(), how.shingle)
+        return [np.unique(own) for own in np.split(grams, starts[1:])]
+
+    inside = regions.join(texts.select("member", F.length("line_text").alias("n")), "member")
+    links = join_regions(tiles(inside, how.block).join(texts, "member"), "line_text", shingles, how.percent)
     roots = components(links).withColumnRenamed("node", "id")
 
     grouped = lines.join(roots, "id", "left").filter("n > 1 or root is not null").select("id", "doc_id", "line", F.coalesce("root", "id").alias("root"))
     keepers = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
     fate = stored(grouped.select("id", "root").join(keepers, "root").select("id", "kept"), "line_fates")
-    gone = signed.select("doc_id", "line", "id").join(fate, "id").filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("line") != F.col("kept.line")))
+    gone = places.join(fate, "id").filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("line") != F.col("kept.line")))
     return gone.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

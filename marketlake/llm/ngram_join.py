@@ -17,7 +17,7 @@ from the shingles themselves:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,15 +138,33 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, pivo
     return links
 
 
-def _join_regions(members: DataFrame, how: Similarity) -> DataFrame:
+def arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a column as NumPy arrays."""
+    flat = column.combine_chunks()
+    flat = flat.chunk(0) if isinstance(flat, pa.ChunkedArray) else flat
+    ends, values = flat.offsets.to_numpy(), flat.values.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def tiles(inside: DataFrame, block: int) -> DataFrame:
+    """Lay out ``inside`` (pivot, member, n) for ``join_regions``: regions of more than ``block`` shingles
+    are cut into blocks, and each pair of blocks is a tile ``left``, ``right`` that holds the pivot too."""
+    blocks = inside.groupBy("pivot").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    places = F.when((F.col("blocks") == 1), F.array(F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(2).alias("side")))).when(
+        F.col("member") == F.col("pivot"), F.flatten(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.transform(
+            F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("left"), j.alias("right"), F.when(i == j, 2).when(own == i, 0).otherwise(1).alias("side")))))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
+            F.least(own, j).alias("left"), F.greatest(own, j).alias("right"), F.when(own == j, 2).when(own < j, 0).otherwise(1).alias("side"))))
+    return inside.select("pivot", "member").join(blocks, "pivot").select("pivot", "member", F.explode(places).alias("t")).select("pivot", "member", "t.*")
+
+
+def join_regions(members: DataFrame, column: str, sets: Callable[[pa.ChunkedArray], list[np.ndarray]], percent: int) -> DataFrame:
+    """Links ``a``, ``b`` of each tile of ``members``; ``sets`` makes the members' shingles of ``column``."""
     def join(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         at = batch.column("member").to_numpy()
-        flat = batch.column("shingles").combine_chunks()
-        flat = flat.chunk(0) if isinstance(flat, pa.ChunkedArray) else flat
-        ends, values = flat.offsets.to_numpy(), flat.values.to_numpy()
-        sets = [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         side = batch.column("side").to_numpy().copy()
-        links = region_links(at, sets, side, int(np.flatnonzero(at == key[0].as_py())[0]), how.percent)
+        links = region_links(at, sets(batch.column(column)), side, int(np.flatnonzero(at == key[0].as_py())[0]), percent)
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -166,15 +184,7 @@ def similar_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
                   .withColumn("n", F.size("shingles")), "sets")
 
     inside = regions.join(sets.select("member", "n"), "member")
-    blocks = inside.groupBy("pivot").agg(F.ceil(F.sum("n") / how.block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    tiles = F.when((F.col("blocks") == 1), F.array(F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), F.lit(2).alias("side")))).when(
-        F.col("member") == F.col("pivot"), F.flatten(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.transform(
-            F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("left"), j.alias("right"), F.when(i == j, 2).when(own == i, 0).otherwise(1).alias("side")))))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
-            F.least(own, j).alias("left"), F.greatest(own, j).alias("right"), F.when(own == j, 2).when(own < j, 0).otherwise(1).alias("side"))))
-    placed = regions.join(blocks, "pivot").select("pivot", "member", F.explode(tiles).alias("t")).select("pivot", "member", "t.*")
-    links = _join_regions(placed.join(sets.select("member", "shingles"), "member"), how)
+    links = join_regions(tiles(inside, how.block).join(sets.select("member", "shingles"), "member"), "shingles", arrays, how.percent)
     groups = components(links)
 
     alike = prefixes.filter("n > 0").groupBy("one", "two").agg(F.min("doc_id").alias("node"))

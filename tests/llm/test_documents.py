@@ -124,6 +124,27 @@ def test_repeated_lines(spark):
     assert got == {1: (texts[0][1], 0), 2: ("another\n\nlast", 1), 3: ("", 1), 4: (None, 0), 5: ("own", 0), None: (line, 0)}
 
 
+def test_near_copies_of_lines_that_share_a_template(spark):
+    """Made-up lines of one template: near copies must be found among many lines that are almost as close."""
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template, lines = " ".join(word(7) for _ in range(10)), []
+    for _ in range(300):
+        own = word(14)
+        lines += [f"{template} {own}", f"{template} {own[:7]}#{own[8:]}"]
+    lines += [(line := word(70)), line[:35] + "#" + line[36:]]
+    shingles = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    root = list(range(len(lines)))
+    for i, x in enumerate(shingles):
+        for j in range(i):
+            if root[i] != root[j] and 10 * len(x & shingles[j]) >= 8 * len(x | shingles[j]):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    for block in (1_000_000, 20_000):
+        found = line_dedup.without_repeats(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), line_dedup.Fuzzy(shingle=5, bands=20, rows=6, block=block))
+        assert {r.doc_id for r in found.collect() if not r.n_removed} == set(root)
+    assert len(set(root)) == 301
+
+
 def test_cotraining_on_held_out_documents(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(("fine", "good", "plain") if i % 3 else ("junk!!", "SPAM", "plain")) for _ in range(30)), f"s{i % 2}", None, 90) for i in range(1200)]
