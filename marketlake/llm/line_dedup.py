@@ -24,13 +24,13 @@ from marketlake.llm.words import mix
 class Fuzzy:
     """Lines are near copies if their shingles have ``percent`` of their union in common.
 
-    At 80 percent, 7 bands of 4 rows bring 97 of 100 pairs into a common bucket, at 90 percent all but one
-    in 3000. ``block``: shingles of one side that a task compares at a time."""
+    At 80 percent, 20 bands of 6 rows bring 99.7 of 100 pairs into a common bucket, at 90 percent all but one
+    in a million. ``block``: shingles of one side that a task compares at a time."""
 
-    shingle: int = 9
+    shingle: int = 5
     percent: int = 80
-    bands: int = 7
-    rows: int = 4
+    bands: int = 20
+    rows: int = 6
     block: int = 1_000_000
 
 

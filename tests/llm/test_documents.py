@@ -145,6 +145,13 @@ def test_near_copies_of_lines_that_share_a_template(spark):
     assert len(set(root)) == 301
 
 
+def test_one_changed_character_makes_a_near_copy(spark):
+    rng = random.Random(6)
+    line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(68))
+    texts = [(1, f"<{line}>"), (2, f"<{line[:34]}#{line[35:]}>")]
+    assert [r.n_removed for r in line_dedup.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_cotraining_on_held_out_documents(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(("fine", "good", "plain") if i % 3 else ("junk!!", "SPAM", "plain")) for _ in range(30)), f"s{i % 2}", None, 90) for i in range(1200)]
