@@ -4,11 +4,13 @@ One classifier sees the text: hashed words and the frequencies of its bytes. The
 source, language and length. Over some rounds, each labels unlabelled documents of which it is sure, and
 the other learns from them. Held-out labels calibrate both views and weigh them in the final score.
 
-The classifiers are fitted on the driver, on a sample whose size is a parameter; every document is scored.
+The classifiers are fitted on the driver, on labelled and unlabelled documents drawn apart, each up to a number
+that is a parameter; every document is scored.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,10 +23,11 @@ from marketlake.llm.words import blocks, mix, word_hashes
 
 @dataclass(frozen=True)
 class CoTraining:
-    """``sample``: documents to fit on, labelled or not. ``sure``: calibrated probability from which a
+    """``labelled``, ``pool``: about how many labelled and unlabelled documents to fit on at most. ``sure``: calibrated probability from which a
     view labels for the other. ``words``: size of the table that words are hashed to."""
 
-    sample: int = 20_000
+    labelled: int = 20_000
+    pool: int = 20_000
     rounds: int = 3
     sure: float = 0.98
     words: int = 1 << 15
@@ -48,7 +51,7 @@ def text_features(column: pa.Array, how: CoTraining) -> list[tuple[np.ndarray, n
 
 def meta_features(source: str | None, lang: str | None, size: int | None) -> tuple[np.ndarray, np.ndarray]:
     raw = (f"source={source}", f"lang={lang}", f"size={(size or 0).bit_length()}")
-    slots = [int.from_bytes(x.encode()[-7:], "little") % 1021 for x in raw]
+    slots = [zlib.crc32(x.encode()) % 1021 for x in raw]
     return np.unique(slots), np.ones(len(set(slots)))
 
 
@@ -91,13 +94,16 @@ class Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()) -> Model:
-    """Fit on a sample of ``docs`` drawn by a hash of the doc_id. Good is quality 1 and not toxic.
+    """Fit on samples of ``docs`` drawn by a hash of the doc_id. Good is quality 1 and not toxic.
 
     Without labels of both kinds every document scores one half."""
-    share = min(1.0, how.sample / max(1, docs.count()))
-    drawn = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(how.seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     marks = labels.filter("quality is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("y"))
+    ids = docs.select("doc_id").filter("doc_id is not null").distinct().join(marks, "doc_id", "left")
+    total, known = ids.agg(F.count("*"), F.count("y")).first()
+    limit = lambda most, n: F.lit(int(min(1.0, most / max(1, n)) * (1 << 30)))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(how.seed)), F.lit(1 << 30))
+    drawn = ids.filter(place < F.when(F.col("y").isNull(), limit(how.pool, total - known)).otherwise(limit(how.labelled, known)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()) ->
             yield pa.record_batch([pa.array([x[0].astype(np.int32) for x in found], pa.list_(pa.int32())), pa.array([x[1].astype(np.float32) for x in found], pa.list_(pa.float32())),
                                    *batch.columns[1:]], ["at", "value", "source", "lang", "n_chars", "y", "doc_id"])
 
-    rows = drawn.join(marks, "doc_id", "left").select("text", "source", "lang", "n_chars", "y", "doc_id").mapInArrow(
+    rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "source", "lang", "n_chars", "y", "doc_id").mapInArrow(
         read, "at array<int>, value array<float>, source string, lang string, n_chars long, y int, doc_id long").toArrow().sort_by("doc_id")
     text = [(a.values.to_numpy(), v.values.to_numpy()) for a, v in zip(rows["at"], rows["value"])]
     meta = [meta_features(*x) for x in zip(*(rows[c].to_pylist() for c in ("source", "lang", "n_chars")))]

@@ -159,3 +159,18 @@ def test_cotraining_on_held_out_documents(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r.good for r in cotraining.score(docs, cotraining.train(docs, labels)).collect()}
     assert np.mean([got[i] == (i % 3 > 0) for i in range(400, 1200)]) > 0.97 and len(got) == 1201
+
+
+def test_few_labels_among_many_documents_are_all_used(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choice(("fine", "good", "plain") if i % 3 else ("junk!!", "SPAM", "plain")) for _ in range(30)), "s", None, 90) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(0, 3000, 50)], "doc_id long, quality int, toxic int")
+    how = cotraining.CoTraining(pool=100)
+    got = {r.doc_id: r.good for r in cotraining.score(docs, cotraining.train(docs, labels, how), how).collect()}
+    assert np.mean([got[i] == (i % 3 > 0) for i in range(3000)]) > 0.95
+
+
+def test_sources_with_a_common_end_differ():
+    one, two = (set(cotraining.meta_features(s, "en", 9)[0]) for s in ("news.example.org", "spam.example.org"))
+    assert one != two
