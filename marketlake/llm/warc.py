@@ -1,7 +1,8 @@
 """Web archives (WARC): writing with revisit records, and a reader that salvages damaged files.
 
 Each record is a gzip member of its own. The reader checks every record; where a check fails, it searches
-for the next valid member or version line, goes on from there and reports the bytes between as a gap.
+for the next valid member or version line, goes on from there and reports the bytes between as a gap. The
+same holds inside a member that has several records, and for what a damaged member still gives.
 Files are written and read through Spark and can be in any store it reaches.
 """
 
@@ -22,10 +23,11 @@ from marketlake.llm.tables import stored
 
 _MEMBER = b"\x1f\x8b\x08"
 _RESUME = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r?\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
 _HEAD = re.compile(rb"WARC/1\.[01]\r?\n(.*?)\r?\n\r?\n", re.S)
 _CHUNK = 1 << 16
 
-FOUND = "path string, offset long, length long, gap string, record_type string, record_id string, refers_to string, uri string, payload_digest string, payload_bytes long, payload binary"
+FOUND = "path string, offset long, length long, gap string, record_type string, record_id string, refers_to string, uri string, payload_digest string, payload_bytes long, payload binary, inner_offset long, inner_length long"
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -68,7 +70,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 class Found(NamedTuple):
-    """A record, or a gap if ``gap`` gives a reason; in the file at ``offset``."""
+    """A record, or a gap if ``gap`` gives a reason; in the file at ``offset``.
+
+    In a gzip member, ``offset`` and ``length`` are the member's, and the inner ones the place in its content."""
 
     offset: int
     length: int
@@ -80,6 +84,8 @@ class Found(NamedTuple):
     payload_digest: str | None = None
     payload_bytes: int | None = None
     payload: bytes | None = None
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 class Damaged(ValueError):
@@ -118,33 +124,70 @@ def _parse(data: bytes, at: int) -> tuple[Found, int]:
     return Found(at, end + 4 - at, None, kind, fields.get("warc-record-id"), fields.get("warc-refers-to"), fields.get("warc-target-uri"), digest, size, payload), end + 4
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
-    unzip, parts = zlib.decompressobj(31), []
-    try:
-        while not unzip.eof:
-            if at >= len(data):
-                raise Damaged("member cut short")
-            parts.append(unzip.decompress(data[at : at + _CHUNK]))
-            at += len(data[at : at + _CHUNK])
-    except zlib.error:
-        raise Damaged("damaged member") from None
-    return b"".join(parts), at - len(unzip.unused_data)
+def _member(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``start``, where it ends, and what is wrong if it ends early."""
+    unzip, parts, at, step = zlib.decompressobj(31), [], start, _CHUNK
+    while not unzip.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "member cut short"
+        try:
+            parts.append(unzip.decompress(data[at : at + step]))
+            at += len(data[at : at + step])
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), at, "damaged member"
+            # What the failed call had unpacked is lost, so its chunk is read again byte by byte.
+            unzip, step = zlib.decompressobj(31), 1
+            for k in range(start, at, _CHUNK):
+                unzip.decompress(data[k : k + _CHUNK])
+    return b"".join(parts), at - len(unzip.unused_data), None
+
+
+def _inside(raw: bytes, doubtful: bool) -> Iterator[Found]:
+    """Records and gaps in the content of a member; of ``doubtful`` content only records that a digest confirms."""
+    at, lost, why = 0, None, ""
+    while at < len(raw):
+        try:
+            found, end = _parse(raw, at)
+            if doubtful and (found.record_type == "revisit" or not found.payload_digest):
+                raise Damaged("no digest in a damaged member")
+        except Damaged as e:
+            if lost is None:
+                lost, why = at, str(e)
+            further = _VERSION.search(raw, at + 1)
+            at = further.start() if further else len(raw)
+            continue
+        if lost is not None:
+            yield Found(0, 0, why, inner_offset=lost, inner_length=at - lost)
+            lost = None
+        yield found._replace(inner_offset=at, inner_length=end - at)
+        at = end
+    if lost is not None:
+        yield Found(0, 0, why, inner_offset=lost, inner_length=len(raw) - lost)
 
 
 def salvage(data: bytes) -> Iterator[Found]:
     """All valid records of an archive, compressed or not, and the gaps between them.
 
-    A member with several records counts as a whole: one that fails a check makes it a gap."""
+    A member without any valid record is a gap as a whole; one that breaks off is a gap from its last valid record."""
     at, lost, why, view = 0, None, "", memoryview(data)
     while at < len(data):
+        broken = None
         try:
             if data.startswith(_MEMBER, at):
-                raw, end = _member(view, at)
-                records, inner = [], 0
-                while inner < len(raw):
-                    found, inner = _parse(raw, inner)
-                    records.append(found._replace(offset=at, length=end - at))
+                raw, end, broken = _member(view, at)
+                records = list(_inside(raw, broken == "damaged member"))
+                if all(f.gap for f in records) and (records or broken):
+                    raise Damaged(broken or records[0].gap)
+                if broken:
+                    while records[-1].gap:
+                        records.pop()
+                    good = records[-1].inner_offset + records[-1].inner_length
+                    if good < len(raw):
+                        unzip = zlib.decompressobj(31)
+                        unzip.decompress(view[at:], good)
+                        end = len(data) - len(unzip.unconsumed_tail)
+                records = [f._replace(offset=at, length=end - at) for f in records]
             else:
                 found, end = _parse(data, at)
                 records = [found]
@@ -159,6 +202,10 @@ def salvage(data: bytes) -> Iterator[Found]:
             lost = None
         yield from records
         at = end
+        if broken and at < len(data):
+            lost, why = at, broken
+            further = _RESUME.search(data, at)
+            at = further.start() if further else len(data)
     if lost is not None:
         yield Found(lost, len(data) - lost, why)
 
@@ -169,7 +216,7 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     ``payload``: whether to return the payloads, or only their lengths and digests. An archive is read
     by one task as a whole. Empty files give no rows."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), *((c, pa.string()) for c in Found._fields[2:8]), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
+        schema = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), *((c, pa.string()) for c in Found._fields[2:8]), ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("inner_offset", pa.int64()), ("inner_length", pa.int64())])
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows: list[dict] = []

@@ -24,6 +24,20 @@ def test_salvage_recovers_records_after_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_reads_on_inside_a_member():
+    plain = [_record(i) for i in range(6)]
+    ids = lambda found: [f.record_id and int(f.record_id[10:-1]) for f in found]
+    bad = plain[2].replace(b"page 2", b"page 9", 1)
+    found = list(warc.salvage(gzip.compress(b"".join([*plain[:2], bad, *plain[3:]]), mtime=0)))
+    assert ids(found) == [0, 1, None, 3, 4, 5]
+    assert (found[2].inner_offset, found[2].inner_length) == (len(plain[0] + plain[1]), len(bad))
+    whole, last = gzip.compress(b"".join(plain), 0, mtime=0), gzip.compress(_record(7), mtime=0)
+    cut = whole[: len(whole) - 50]
+    found = list(warc.salvage(cut + last))
+    assert ids(found) == [0, 1, 2, 3, 4, None, 7] and found[5].offset + found[5].length == len(cut)
+    assert ids(warc.salvage(cut)) == [0, 1, 2, 3, 4, None]
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "u", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None)], "page_id long, url string, html string")
