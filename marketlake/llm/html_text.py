@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,23 +34,27 @@ IMPLIED = {
     **{t: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, {"html"}),
 }
-#: Elements deeper than this are laid out as children of the last one above.
+#: Blocks deeper than this are laid out as lines of the last one above.
 DEEPEST = 100
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "depth")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children, self.depth = tag, attributes, [], 0
 
 
 def build(page: str) -> Node:
-    """The tree of a page; text is unescaped. Stray end tags and unclosed elements do no harm."""
+    """The tree of a page; text is unescaped. Stray end tags and unclosed elements do no harm.
+
+    Visible inline elements don't change the layout, so their content goes to the element around them."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, opened = [root], 0, Counter()
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(opened[t] for t in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in within:
                 return
@@ -57,6 +62,10 @@ def build(page: str) -> Node:
                 outer = i
                 while outer > 1 and stack[outer - 1].tag in tags:
                     outer -= 1
+                for k in range(len(stack) - 1, outer - 1, -1):
+                    opened[stack[k].tag] -= 1
+                    if stack[k].children is stack[k - 1].children and stack[k].tag in BLOCK:
+                        stack[k].children.append(Node("br"))
                 del stack[outer:]
                 return
 
@@ -74,14 +83,23 @@ def build(page: str) -> Node:
             close(*IMPLIED[tag])
         if tag in BLOCK:
             close({"p"}, {"td", "th", "li", "table", "button"})
-        node = Node(tag, token[3])
-        stack[-1].children.append(node)
+        node, outer = Node(tag, token[3]), stack[-1]
+        opens = tag not in RAW and tag not in VOID and not token[3].endswith("/")
+        inline = tag not in BLOCK and outer.tag not in ("table", "thead", "tbody", "tfoot")
+        if opens and (inline or outer.depth >= DEEPEST) and not hidden(node):
+            if tag in BLOCK:
+                outer.children.append(Node("br"))
+            node.children, node.depth = outer.children, outer.depth
+        else:
+            outer.children.append(node)
+            node.depth = outer.depth + 1
         if tag in RAW:
             end = re.compile(rf"(?i)</{tag}\s*>|\Z").search(page, at)
             node.children.append(page[at : end.start()] if tag != "textarea" else html.unescape(page[at : end.start()]))
             at = end.end()
-        elif tag not in VOID and not token[3].endswith("/") and len(stack) < DEEPEST:
+        elif opens:
             stack.append(node)
+            opened[tag] += 1
     if at < len(page):
         stack[-1].children.append(html.unescape(page[at:]))
     return root
@@ -109,13 +127,43 @@ class _Lines:
             self.gap = False
 
 
+def _row(node: Node) -> tuple[list[Node], list[str]]:
+    """The cells of a row, also those inside other elements, and the lines of all else in it."""
+    cells, lines, loose, todo = [], [], Node("div"), list(reversed(node.children))
+    while todo:
+        child = todo.pop()
+        if isinstance(child, Node) and hidden(child):
+            continue
+        if isinstance(child, Node) and child.tag in ("td", "th"):
+            cells.append(child)
+        elif isinstance(child, Node) and child.tag != "table" and _has_cells(child):
+            todo += reversed(child.children)
+        else:
+            loose.children.append(child)
+            continue
+        lines, loose = lines + layout(loose), Node("div")
+    return cells, lines + layout(loose)
+
+
+def _has_cells(node: Node) -> bool:
+    todo = [node]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, Node) and child.tag != "table" and not hidden(child):
+                if child.tag in ("td", "th"):
+                    return True
+                todo.append(child)
+    return False
+
+
 def _table(node: Node) -> list[str]:
     """Rows of cells, each column as wide as its widest cell; a cell over several columns isn't counted."""
     captions, rows, todo = [], [], [node]
     while todo:
         inner = todo.pop()
         if inner.tag == "tr":
-            cells = [c for c in inner.children if isinstance(c, Node) and c.tag in ("td", "th") and not hidden(c)]
+            cells, loose = _row(inner)
+            captions += loose
             rows.append([(int(m[1]) or 1 if (m := _SPAN.search(c.attributes)) else 1, layout(c)) for c in cells])
         elif inner is node or inner.tag in ("thead", "tbody", "tfoot"):
             todo += [c for c in reversed(inner.children) if isinstance(c, Node) and not hidden(c)]

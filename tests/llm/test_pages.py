@@ -54,3 +54,14 @@ def test_page_text_layout():
     assert html_text.page_text(page).split("\n") == ["A & B", "", "one two", "", "three", "", "- x", "- y", "", "Name       N", "long name  1", "", " k", "  v", "", "end", "last"]
     assert html_text.page_text(None) == "" == html_text.page_text("")
     assert html_text.page_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_rows_keep_all_that_they_show():
+    assert html_text.page_text("<table><tr><form><td>a</td><td>b</td></form></tr><tr>Total <b>of</b><td>5</td><i hidden>no</i></tr></table>").split("\n") == ["Total of", "a  b", "5"]
+
+
+def test_deep_pages_keep_cells_and_hidden_elements():
+    table = "<table><tr><td>a</td><td>b</td></tr></table><p hidden>no <b>no</b></p>end"
+    assert html_text.page_text("<font>" * 3000 + table).split("\n") == ["a  b", "", "end"]
+    for depth in range(90, 110):
+        assert html_text.page_text("<div>" * depth + table).split() == ["a", "b", "end"]
