@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, quality_rules, token_counts, token_files, warc
+from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, quality_rules, token_counts, token_files, vector_codes, warc
 from marketlake.session import new_run_dir
 
 
@@ -78,3 +78,9 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def line_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines that repeat, exactly or nearly, earlier in the corpus."""
     return line_dedup.without_repeats(table(spark, base, "documents")).select("doc_id", "text", "n_removed")
+
+
+def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
+    """The compressed code of every embedding, with the error it makes and that of all vectors of its label."""
+    coded, book = vector_codes.compress(table(spark, base, "embeddings"))
+    return vector_codes.with_label_errors(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.digest(book)).alias("codebooks_sha256"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketlake.session import new_run_dir
 
@@ -20,6 +20,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Versions:
+    """One table that a loop writes anew each time. A version is removed when the next one is stored, so at
+    most two take up disk."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._n = spark, f"{new_run_dir(spark, 'corpus')}/{name}", 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{self._n}"
+        df.write.parquet(path)
+        if self._n:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._n - 1}")
+            old.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
+        self._n += 1
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body).getItem(0)
