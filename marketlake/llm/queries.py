@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, quality_rules, token_counts, token_files, vector_codes, warc
+from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_files, vector_codes, warc
 from marketlake.session import new_run_dir
 
 
@@ -84,3 +84,9 @@ def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
     """The compressed code of every embedding, with the error it makes and that of all vectors of its label."""
     coded, book = vector_codes.compress(table(spark, base, "embeddings"))
     return vector_codes.with_label_errors(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.digest(book)).alias("codebooks_sha256"))
+
+
+def passage_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that occur more than once."""
+    left = passage_dedup.without_passages(table(spark, base, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
