@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlake.llm import cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_files, vector_codes, warc
+from marketlake.llm import collocations, cotraining, decontamination, html_text, line_dedup, mixing, ngram_join, passage_dedup, quality_rules, token_counts, token_files, vector_codes, warc
 from marketlake.session import new_run_dir
 
 
@@ -90,3 +90,8 @@ def passage_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the 400-byte passages that occur more than once."""
     left = passage_dedup.without_passages(table(spark, base, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def top_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest two- and three-word phrases of every language."""
+    return collocations.collocations(table(spark, base, "documents"))
