@@ -35,9 +35,10 @@ class Collocations:
 
 def _split(lang: str, bits: int, n_words: int, phrases: Phrases) -> pa.RecordBatch:
     """Automata of ``phrases`` for each of ``2**bits`` ranges that they lie in."""
-    own = phrases.buckets(bits)
-    found = np.unique(own).tolist()
-    return to_batch([(lang, b, n_words if b == found[0] else 0, phrases.only(own == b)) for b in found])
+    own = phrases.buckets(bits).astype(np.int32)
+    found, sizes = np.unique(own, return_counts=True)
+    chosen = np.split(np.argsort(own, kind="stable"), np.cumsum(sizes)[:-1])
+    return to_batch([(lang, b, n_words if b == found[0] else 0, phrases.only(rows)) for b, rows in zip(found.tolist(), chosen)])
 
 
 def _shards(docs: DataFrame, how: Collocations, bits: int) -> DataFrame:

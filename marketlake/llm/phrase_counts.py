@@ -12,6 +12,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketlake.llm.words import mix
 
@@ -19,14 +20,14 @@ LONGEST = 3
 #: Phrases are sorted as three word numbers in one integer; 0 stands for no word.
 BITS = 21
 MASK = (1 << BITS) - 1
-COLUMNS = "lang string, range long, n_words long, words array<string>, labels array<int>, weights array<long>, targets array<int>, sizes array<int>"
-_KIND = np.isin(np.arange(256), list(b" \t")) + 2 * np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+COLUMNS = "lang string, range long, n_words long, words string, labels array<int>, weights array<long>, targets array<int>, sizes array<int>"
+_KIND = (np.isin(np.arange(256), list(b" \t")) + 2 * np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8) + np.isin(np.arange(256), np.arange(65, 91)).astype(np.uint8) * np.uint8(32)
 
 
 @dataclass
 class Phrases:
-    """Sorted packed phrases with their counts; word number i + 1 is ``words[i]``."""
+    """Packed phrases with their counts, sorted where an automaton is to be built from them; word number i + 1 is ``words[i]``."""
 
     words: pa.Array
     keys: np.ndarray
@@ -73,11 +74,11 @@ def read_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts``, A-Z lower-cased, and the piece between punctuation or line ends that each lies in."""
     data = _LOWER[np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass"), np.uint8)]
     kind = _KIND[data]
-    edges = np.diff(np.concatenate(([1], np.minimum(kind, 1), [1])))
-    starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], kind == 0, [False]))))
+    starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == 0]))
-    return words, np.cumsum(kind == 2)[starts]
+    return words, np.searchsorted(np.flatnonzero(kind == 2), starts)
 
 
 def count_phrases(words: pa.Array, piece: np.ndarray, at: int, stop: int) -> Phrases:
@@ -115,7 +116,8 @@ def _states(parent: np.ndarray, labels: np.ndarray, weights: np.ndarray, targets
         return first, first, first
     sizes = np.diff(np.append(first, len(parent)))
     one, two = (np.add.reduceat(mix(mix(mix(labels.astype(np.uint64), salt) ^ weights.astype(np.uint64), salt) ^ targets.astype(np.uint64), salt), first) for salt in (21, 22))
-    by = np.lexsort((two, one))
+    # Should two states share the first hash alone, some copies may stay apart, which costs only space.
+    by = np.argsort(one)
     new = np.concatenate(([True], (one[by][1:] != one[by][:-1]) | (two[by][1:] != two[by][:-1])))
     state = np.empty(len(first), np.int64)
     state[by] = np.cumsum(new) - 1
@@ -155,7 +157,7 @@ def build(phrases: Phrases) -> dict:
 
 
 def spelled(automaton: dict) -> Phrases:
-    """All phrases that an automaton counts."""
+    """All phrases that an automaton counts, the shorter ones first."""
     sizes, begins = automaton["sizes"].astype(np.int64), np.cumsum(automaton["sizes"]) - automaton["sizes"]
     state, prefix, keys, counts = np.zeros(min(1, len(sizes)), np.int64), np.zeros(min(1, len(sizes)), np.int64), [], []
     for depth in range(LONGEST):
@@ -166,9 +168,7 @@ def spelled(automaton: dict) -> Phrases:
         counts.append(weights[weights > 0])
         on = automaton["targets"][arcs] > 0
         state, prefix = automaton["targets"][arcs][on], prefix[on]
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    by = np.argsort(keys)
-    return Phrases(automaton["words"], keys[by], counts[by])
+    return Phrases(automaton["words"], np.concatenate(keys), np.concatenate(counts))
 
 
 def composed(automaton: dict, wanted: list[str]) -> np.ndarray:
@@ -194,17 +194,19 @@ def to_batch(rows: list[tuple[str, int, int, Phrases]]) -> pa.RecordBatch:
     """One row for each (lang, range, words read, phrases), with the automaton in ``COLUMNS``."""
     built = [build(phrases) for *_, phrases in rows]
 
-    def lists(name: str, kind: pa.DataType) -> pa.Array:
+    def lists(name: str, kind: type) -> pa.Array:
         ends = np.cumsum([0, *(len(x[name]) for x in built)]).astype(np.int32)
-        values = pa.concat_arrays([x[name].cast(kind) for x in built]) if name == "words" else pa.array(np.concatenate([x[name] for x in built]).astype(kind.to_pandas_dtype()))
-        return pa.ListArray.from_arrays(pa.array(ends), values)
+        values = pa.concat_arrays([x[name] for x in built]) if name == "words" else pa.array(np.concatenate([x[name] for x in built]).astype(kind))
+        found = pa.ListArray.from_arrays(pa.array(ends), values)
+        return pc.binary_join(found, "\n") if name == "words" else found
 
-    kinds = {"words": pa.string(), "labels": pa.int32(), "weights": pa.int64(), "targets": pa.int32(), "sizes": pa.int32()}
+    kinds = {"words": str, "labels": np.int32, "weights": np.int64, "targets": np.int32, "sizes": np.int32}
     keys = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))]
     return pa.record_batch([*keys, *(lists(c, t) for c, t in kinds.items())], ["lang", "range", "n_words", *kinds])
 
 
 def from_row(batch: pa.RecordBatch | pa.Table, row: int) -> dict:
     """The automaton in one row."""
-    cell = lambda c: batch.column(c)[row].values
-    return {"words": cell("words"), **{c: cell(c).to_numpy() for c in ("labels", "weights", "targets", "sizes")}}
+    words = batch.column("words")[row]
+    words = pc.split_pattern(pa.array([words.as_py()]), "\n").values if len(words.as_buffer()) else pa.array([], pa.string())
+    return {"words": words, **{c: batch.column(c)[row].values.to_numpy() for c in ("labels", "weights", "targets", "sizes")}}
