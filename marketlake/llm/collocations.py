@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from marketlake.llm.phrase_counts import BITS, COLUMNS, LONGEST, MASK, Phrases, composed, count_phrases, from_row, read_words, spelled, to_batch, united
-from marketlake.llm.tables import Versions, stored
+from marketlake.llm.tables import stored
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Collocations:
     covered: int = 50
     shard: int = 1 << 24
     range: int = 1 << 24
-    fan: int = 5
+    fan: int = 8
 
 
 def _split(lang: str, bits: int, n_words: int, phrases: Phrases) -> pa.RecordBatch:
@@ -66,27 +66,16 @@ def _shards(docs: DataFrame, how: Collocations, bits: int) -> DataFrame:
 
 
 def _narrower(rows: DataFrame, how: Collocations, at: int, bits: int, last: int) -> DataFrame:
-    """Automata of ``2**at`` ranges, united as far as memory allows and split into ``2**bits``."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key, size, n_words = [], None, 0, 0
-        for batch in batches:
-            for i in range(len(batch)):
-                own = batch.column("lang")[i].as_py(), batch.column("range")[i].as_py()
-                if held and (own != key or size >= how.shard):
-                    for phrases in united(held):
-                        yield _split(key[0], bits, n_words, phrases)
-                        n_words = 0
-                    held, size, n_words = [], 0, 0
-                held.append(spelled(from_row(batch, i)))
-                key, size, n_words = own, size + 8 * len(held[-1].keys), n_words + batch.column("n_words")[i].as_py()
-        if held:
-            for phrases in united(held):
-                yield _split(key[0], bits, n_words, phrases)
-                n_words = 0
-
-    tasks = 1 << max(0, last - at - how.fan)
-    dealt = rows.withColumn("task", F.pmod(F.xxhash64("labels", "weights"), F.lit(tasks)))
-    return dealt.repartition("lang", "range", "task").sortWithinPartitions("lang", "range").drop("task").mapInArrow(read, COLUMNS)
+    """Automata of ``2**at`` ranges split into ``2**bits``. Each task unites about as much as a last range holds."""
+    def split(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        n_words, parts = sum(group.column("n_words").to_pylist()), []
+        for phrases in united([spelled(from_row(group, i)) for i in range(len(group))]):
+            parts.append(_split(key[0].as_py(), bits, n_words, phrases))
+            n_words = 0
+        return pa.Table.from_batches(parts)
+
+    task = F.pmod(F.xxhash64("labels", "weights"), F.lit(1 << (last - at)))
+    return rows.groupBy("lang", "range", task).applyInArrow(split, COLUMNS)
 
 
 def _frequent(rows: DataFrame, least: int) -> DataFrame:
@@ -142,11 +131,11 @@ def collocations(docs: DataFrame, how: Collocations = Collocations()) -> DataFra
     Repeated rows count each time; other columns are ignored."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     last = max(0, (size // how.range).bit_length())
-    at, versions = min(last, how.fan), Versions(docs.sparkSession, "phrase_shards")
+    at = min(last, how.fan)
     rows = _shards(docs, how, at)
     while at < last:
         bits = min(last, at + how.fan)
-        rows, at = _narrower(versions.store(rows), how, at, bits, last), bits
+        rows, at = _narrower(rows, how, at, bits, last), bits
     ranges = stored(_frequent(rows, how.least), "phrase_ranges")
 
     cuts = stored(_cuts(ranges.filter(F.size("labels") > 0), last), "phrase_cuts")

@@ -37,7 +37,7 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("how", [Passages(64), Passages(100, block=3000), Passages(33), Passages(400)])
+@pytest.mark.parametrize("how", [Passages(64), Passages(100, block=3000, crowd=3000), Passages(33), Passages(400)])
 def test_removed_passages(spark, how):
     texts = made_up_texts()
     rows = [(i if i % 9 else None, t, "x", 1) for i, t in enumerate(texts)] + [(3, texts[3], "x", 1), (3, texts[20], "x", 1)]
