@@ -34,10 +34,12 @@ _FACTORS = mix(np.arange(64, dtype=np.uint64), 6) | np.uint64(1)
 
 @dataclass(frozen=True)
 class Passages:
-    """``shortest``: bytes of a passage, 8 at least. ``block``: bytes of tiles that a task joins at a time."""
+    """``shortest``: bytes of a passage, 8 at least. ``block``: bytes of tiles that a task joins at a time.
+    ``crowd``: bytes of tiles with one anchor that a task joins; more are dealt to several tasks."""
 
     shortest: int = 400
     block: int = 1 << 19
+    crowd: int = 1 << 22
 
     @property
     def piece(self) -> int:
@@ -148,7 +150,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeats(tiles: DataFrame, how: Passages) -> DataFrame:
     """``anchor``, ``print``, ``start`` and ``stop`` of the positions in each of ``tiles`` that start a repeat."""
-    sizes = tiles.groupBy("anchor").agg(F.ceil(F.sum(F.length("bytes")) / how.block).cast("int").alias("blocks"))
+    sizes = tiles.groupBy("anchor").agg(F.ceil(F.sum(F.length("bytes")) / how.crowd).cast("int").alias("blocks"))
     crowded = stored(sizes.filter("blocks > 1"), "crowded_anchors")
     dealt = tiles.join(crowded, "anchor", "left").withColumn("block", F.pmod(F.col("print"), F.coalesce("blocks", F.lit(1))))
 
