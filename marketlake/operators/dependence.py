@@ -1,22 +1,25 @@
 """Cross-asset dependence: the filled price panel and its returns, sectors, full-sample and rolling
 correlation, correlation distance, normal scores, copula and tail correlation.
 
-Pairwise statistics line up two assets by a self equi-join on (group, ts) with ``a < b``, so each
-pair is one group of an aggregate or one window partition; partial aggregation keeps the shuffle
-to one row per pair and task. The pair count grows with the square of a group's size, which is why
-every operator takes the grouping column (sector) that bounds it.
+Statistics of the pairs in a sector line up two assets by a self equi-join on (sector, ts) with ``a < b``, so
+each pair is one group of an aggregate or one window partition; the sector bounds the number of pairs.
+Those of a whole universe are matrix products of blocks (``blocks.py``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import clean_symbol, probit, safe_corr, safe_corr_over
 from marketlake.operators.bars import backward_fill, forward_fill, simple_return
+from marketlake.operators.blocks import correlations, matrix, pair_blocks, series
 from marketlake.operators.panel import densify
+from marketlake.session import materialize
 
 TAIL_Z = 1.6448536
 
@@ -145,22 +148,22 @@ def gaussian_scores(values: DataFrame, key: str = "symbol", value: str = "ret",
 
 
 def score_corr(scores: DataFrame, key: str = "symbol") -> DataFrame:
-    """Pearson correlation of scores for every pair of keys a < b over shared dates."""
-    p = pairs(scores, [], key, "score")
-    return p.groupBy("a", "b").agg(safe_corr("x", "y").alias("corr"))
+    """Pearson correlation of scores for every pair of keys a < b. Every key needs a score on every date."""
+    products = lambda one, two: {"corr": correlations(matrix(one.column("score")), matrix(two.column("score")))}
+    return pair_blocks(materialize(series(scores, key, ["score"])), key, products, ["corr"])
 
 
 def tail_indicator_corr(scores: DataFrame, q: float = 0.05) -> DataFrame:
     """Correlation between symbols of the indicators ``score < q-quantile`` and
-    ``score > (1-q)-quantile`` of each symbol's own scores (linear interpolation)."""
-    qs = scores.groupBy("symbol").agg(F.percentile("score", q).alias("_lo"), F.percentile("score", 1 - q).alias("_hi"))
-    s = scores.join(qs, "symbol").select(
-        "symbol", "ts", (F.col("score") < F.col("_lo")).cast("double").alias("lo"),
-        (F.col("score") > F.col("_hi")).cast("double").alias("hi"))
-    left = s.select("ts", F.col("symbol").alias("a"), F.col("lo").alias("la"), F.col("hi").alias("ha"))
-    right = s.select("ts", F.col("symbol").alias("b"), F.col("lo").alias("lb"), F.col("hi").alias("hb"))
-    p = left.join(right, "ts").filter(F.col("a") < F.col("b"))
-    return p.groupBy("a", "b").agg(safe_corr("la", "lb").alias("lower_corr"), safe_corr("ha", "hb").alias("upper_corr"))
+    ``score > (1-q)-quantile`` of each symbol's own scores (linear interpolation). Every symbol needs a
+    score on every date."""
+    def products(one: pa.Table, two: pa.Table) -> dict[str, np.ndarray]:
+        x, y = matrix(one.column("score")), matrix(two.column("score"))
+        lower = [(m < np.quantile(m, q, axis=1, keepdims=True)).astype(float) for m in (x, y)]
+        upper = [(m > np.quantile(m, 1 - q, axis=1, keepdims=True)).astype(float) for m in (x, y)]
+        return {"lower_corr": correlations(*lower), "upper_corr": correlations(*upper)}
+
+    return pair_blocks(materialize(series(scores, "symbol", ["score"])), "symbol", products, ["lower_corr", "upper_corr"])
 
 
 def joint_tail_corr(scores: DataFrame, key: str = "pair", threshold: float = TAIL_Z) -> DataFrame:

@@ -3,8 +3,8 @@ feature sets, land vendor payloads, keep upserted tables current, export per-sym
 the forecast cycle.
 
 Each job reads tables from a data folder, writes its outputs under the shared folder named by
-``spark.checkpoint.dir`` (a fresh run folder per call, overwritten on rerun of the same folder),
-and returns its main table as a DataFrame.
+``spark.checkpoint.dir`` or a given one, and returns its main table as a DataFrame. Jobs that keep a table
+over runs have one folder per data folder; the others take a fresh one for each call.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from marketlake.operators import options as O
 from marketlake.operators import regimes as R
 from marketlake.operators import risk as K
 from marketlake.operators.panel import densify
-from marketlake.session import ensure_utc, materialize, new_run_dir
+from marketlake.session import ensure_utc, job_dir, materialize, new_run_dir
 from marketlake.sources.tables import Lake
 
 EQUITY_REQUIRED = ("symbol", "ts", "open", "high", "low", "close", "volume")
@@ -55,9 +55,9 @@ def equity_clean(spark: SparkSession, base: str, out: str | None = None) -> Data
     """Validation report and clean bar table, written under ``out`` (replaced on rerun): the table
     partitioned by symbol. Returns the written clean table."""
     raw = _lake(spark, base).bars
-    out = out or new_run_dir(spark, "equity_clean")
+    out = out or job_dir(spark, "equity_clean", base)
     B.validation_summary(raw, EQUITY_REQUIRED, "ts", ["symbol"], "bar_id").write.mode("overwrite").parquet(f"{out}/report")
-    clean_equity(raw).write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/bars")
+    clean_equity(raw).repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(f"{out}/bars")
     return spark.read.parquet(f"{out}/bars").select(*CLEAN_BAR_COLUMNS)
 
 
@@ -276,7 +276,7 @@ def vendor_landing(spark: SparkSession, base: str, out: str | None = None) -> Da
     from marketlake.sources import payloads as P
     from marketlake.streaming.store import VersionedTable
     lake = _lake(spark, base)
-    out = out or new_run_dir(spark, "vendor_landing")
+    out = out or job_dir(spark, "vendor_landing", base)
     status_store = VersionedTable(spark, f"{out}/status")
     seen = status_store.read()
     raw = lake.vendor_payloads
@@ -380,7 +380,7 @@ def bars_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataF
     """Apply the bars table in loaded_at order as yearly batches to a stored latest-revision table."""
     from marketlake.streaming.upserts import batches_by_year, upsert_bar_batches
     raw = _lake(spark, base).bars
-    out = out or new_run_dir(spark, "bars_upsert")
+    out = out or job_dir(spark, "bars_upsert", base)
     return upsert_bar_batches(spark, f"{out}/table", batches_by_year(raw))
 
 
@@ -388,7 +388,7 @@ def bars_stream_upsert(spark: SparkSession, base: str, out: str | None = None) -
     from marketlake.sources.tables import table_path
     from marketlake.streaming.upserts import stream_bars
     ensure_utc(spark)
-    out = out or new_run_dir(spark, "bars_stream_upsert")
+    out = out or job_dir(spark, "bars_stream_upsert", base)
     t = stream_bars(spark, table_path(base, "bars"), out)
     return t.select("symbol", "ts", "bar_id", "close", "volume", "loaded_at")
 
@@ -397,5 +397,13 @@ def fx_stream_hourly(spark: SparkSession, base: str, out: str | None = None) ->
     from marketlake.sources.tables import table_path
     from marketlake.streaming.upserts import stream_fx_hourly
     ensure_utc(spark)
-    out = out or new_run_dir(spark, "fx_stream_hourly")
+    out = out or job_dir(spark, "fx_stream_hourly", base)
     return stream_fx_hourly(spark, table_path(base, "fx_ticks"), out)
+
+
+def series_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Complete the stored daily history from bars and landed vendor series, the newest delivery winning."""
+    from marketlake.operators.history import deliveries, history_view, merge_history
+    lake = _lake(spark, base)
+    out = out or job_dir(spark, "series_backfill", base)
+    return history_view(merge_history(spark, deliveries(lake.bars, lake.vendor_payloads), f"{out}/history"))

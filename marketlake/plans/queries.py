@@ -595,3 +595,35 @@ def pca_features(spark, base) -> DataFrame:
 def vendor_landing_status(spark, base) -> DataFrame:
     from marketlake.sources.payloads import landing_status
     return landing_status(_lake(spark, base).vendor_payloads)
+
+
+# ---------------------------------------------------------------- research tables and portfolios
+
+def monthly_research_panel(spark, base) -> DataFrame:
+    """Monthly bars with the macro state known at each month's end."""
+    from marketlake.operators.monthly import research_panel
+    lake = _lake(spark, base)
+    return research_panel(B.latest_bars(lake.bars), lake.macro_series)
+
+
+def forecast_walk_forward(spark, base) -> DataFrame:
+    """Yearly errors of the price forecast, fitted on earlier years only."""
+    from marketlake.operators.walk_forward import walk_forward
+    return walk_forward(_prices(spark, base))
+
+
+def min_variance_portfolio(spark, base) -> DataFrame:
+    """The long-only portfolio of least variance in every sector."""
+    from marketlake.operators.portfolio import min_variance
+    lake = _lake(spark, base)
+    members = lake.sector_map.filter("sector is not null").select(clean_symbol("symbol").alias("symbol"), F.lower(F.trim("sector")).alias("sector")).distinct()
+    sigma = simple_returns(spark, base).groupBy("symbol").agg(F.stddev_samp("ret").alias("sigma"))
+    return min_variance(_panel_returns(lake), sigma, members)
+
+
+def equity_dcc_last(spark, base) -> DataFrame:
+    """Dynamic correlation and covariance of all symbols on the last complete date."""
+    from marketlake.operators.risk import dcc_last
+    from marketlake.operators.risk import ewma_vol as ev
+    r = materialize(_complete_returns(_lake(spark, base)))
+    return dcc_last(r, ev(r))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder under the shared directory in which a job over the tables of ``base`` keeps what it stores.
+
+    It is the same on every run, so a rerun finds, replaces or continues the run before."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df):
     """Write a reused intermediate result once to the shared checkpoint folder and continue from it.
 
