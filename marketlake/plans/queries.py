@@ -573,6 +573,13 @@ def listing_csv_ingest(spark, base) -> DataFrame:
     return listing_rows(_lake(spark, base).vendor_payloads)
 
 
+def csv_scan(spark, base) -> DataFrame:
+    """The listing files among the vendor's CSV responses, each read by its own header."""
+    from marketlake.sources.csv import csv_bodies
+    files = _lake(spark, base).vendor_payloads.filter("kind = 'listing_csv' and body is not null")
+    return csv_bodies(files, "payload_id", "body", profile="listing", symbol_from_file=False)
+
+
 def resolve_columns(spark, base) -> DataFrame:
     """The option chain read through the option-feature column roles (canonical names or vendor
     aliases, matched ignoring case)."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,40 +64,63 @@ def apply_profile(df: DataFrame, profile: str, keep_other: bool = True) -> DataF
     return df.select(*roles, *rest)
 
 
+def _cells(line: str, sep: str) -> Column:
+    """The values of a CSV line, without outer quotes; a doubled quote inside stands for one."""
+    s = re.escape(sep)
+    found = F.regexp_extract_all(F.concat(F.lit(sep), F.col(line)), F.lit(f'{s}("[^"]*(?:""[^"]*)*"|[^{s}]*)'), F.lit(1))
+    return F.transform(found, lambda c: F.when(c.startswith('"') & (F.length(c) > 1), F.replace(F.substr(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+
+
+def _places(names: str, profile: str) -> Column:
+    """Where in the array ``names`` of header cells each role of the profile stands, from 1; NULL if absent."""
+    place = lambda n: F.nullif(F.array_position(names, n), F.lit(0))
+    return F.struct(*[F.coalesce(*map(place, aliases)).cast("int").alias(r) for r, aliases in ALIASES[profile].items()])
+
+
+def _header(line: str, sep: str) -> Column:
+    return F.transform(_cells(line, sep), lambda c: F.lower(F.trim(F.ltrim(c, F.lit("\ufeff")))))
+
+
+def _typed(rows: DataFrame, profile: str, symbol_from_file: bool) -> DataFrame:
+    """The roles of ``rows`` (file_name, at_role, cells) as typed columns; rows of files without any are dropped."""
+    def typed(role: str) -> Column:
+        text = F.nullif(F.trim(F.get("cells", F.col(f"at_role.{role}") - 1)), F.lit(""))
+        if role == "symbol" and symbol_from_file:
+            stem = clean_symbol(F.regexp_extract("file_name", r"^([^.]+)", 1))
+            return F.when(F.col("at_role.symbol").isNull(), stem).otherwise(text)
+        return text if role in TEXT else text.try_cast(TYPES.get(role, "double"))
+
+    named = rows.filter(F.coalesce(*[F.col(f"at_role.{r}") for r in ALIASES[profile]]).isNotNull())
+    return named.select(*[typed(r).alias(r) for r in ALIASES[profile]])
+
+
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], profile: str = "equity",
-             symbol_from_file: bool = True, sep: str = ",", most_columns: int = 64) -> DataFrame:
+             symbol_from_file: bool = True, sep: str = ",") -> DataFrame:
     """Read headed CSV files into a table with the profile's roles as typed columns.
 
-    Each file is read by its own header line, so files may differ in columns and their order. A role
+    Each file is read by its own header line, so files may differ in columns, their number and order. A role
     without a column, and a value that doesn't fit its type, is NULL. A file whose header names no role
     gives no rows. Where a file has no symbol column, the symbol is the start of the file's name. A value
-    must not hold a line break; lines are read up to ``most_columns`` values."""
+    must not hold a line break, so large files are read in parts."""
     lines = (spark.read.option("recursiveFileLookup", True).text(paths)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").alias("file_name"),
                      F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"))
              .filter(F.trim("value") != ""))
-    schema = ", ".join(f"c{i} string" for i in range(most_columns))
-
-    def cells(line: str) -> Column:
-        return F.array(*[F.from_csv(line, schema, {"sep": sep})[f"c{i}"] for i in range(most_columns)])
+    heads = (lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).withColumn("names", _header("header", sep))
+             .select("file", "header", _places("names", profile).alias("at_role")))
+    rows = lines.drop("at").join(heads, "file").filter(F.col("value") != F.col("header"))
+    return _typed(rows.select("file_name", "at_role", _cells("value", sep).alias("cells")), profile, symbol_from_file)
 
-    roles = ALIASES[profile]
-    place = lambda n: F.nullif(F.array_position("names", n), F.lit(0))
-    heads = (lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-             .withColumn("names", F.transform(cells("header"), lambda c: F.coalesce(F.lower(F.trim(F.ltrim(c, F.lit("\ufeff")))), F.lit(""))))
-             .select("file", "header", F.struct(*[F.coalesce(*map(place, names)).cast("int").alias(r) for r, names in roles.items()]).alias("at_role"))
-             .filter(F.coalesce(*[F.col(f"at_role.{r}") for r in roles]).isNotNull()))
-    rows = (lines.drop("at").join(heads, "file").filter(F.col("value") != F.col("header"))
-            .select("file_name", "at_role", cells("value").alias("cells")))
 
-    def typed(role: str) -> Column:
-        text = F.nullif(F.trim(F.get("cells", F.col(f"at_role.{role}") - 1)), F.lit(""))
-        if role == "symbol" and symbol_from_file:
-            stem = clean_symbol(F.regexp_extract("file_name", r"^([^.]+)", 1))
-            return F.when(F.col("at_role.symbol").isNull(), stem).otherwise(text)
-        return text if role in TEXT else text.try_cast(TYPES.get(role, "double"))
+def csv_bodies(files: DataFrame, name: str, body: str, profile: str = "equity", symbol_from_file: bool = True,
+               sep: str = ",") -> DataFrame:
+    """``csv_scan`` of files that are already rows of a table, with their whole text in ``body``.
 
-    return rows.select(*[typed(r).alias(r) for r in roles])
+    Nothing is joined or shuffled: each row holds its own header."""
+    lines = files.select(F.col(name).cast("string").alias("file_name"), F.filter(F.split(body, r"\r?\n"), lambda x: F.trim(x) != "").alias("lines"))
+    heads = lines.withColumn("header", F.get("lines", F.lit(0))).withColumn("names", _header("header", sep))
+    rows = heads.select("file_name", _places("names", profile).alias("at_role"), F.explode(F.filter("lines", lambda x: x != F.col("header"))).alias("value"))
+    return _typed(rows.select("file_name", "at_role", _cells("value", sep).alias("cells")), profile, symbol_from_file)
 
 
 def csv_sink(df: DataFrame, path: str, keys: Sequence[str], ts: str | None = None, float_format: str | None = None,
