@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from marketlake.llm.components import components
-from marketlake.llm.ngram_join import join_regions, tiles
+from marketlake.llm.ngram_join import region_links, tiles
 from marketlake.llm.tables import stored
 from marketlake.llm.words import mix
 
@@ -39,16 +39,24 @@ def split_lines(text: str | None) -> list[tuple[int, str]]:
     return [(i, s) for i, line in enumerate((text or "").split("\n")) if (s := line.strip())]
 
 
+def _codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of all lines, where each line begins and its length."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    return np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64), np.cumsum(sizes) - sizes, sizes
+
+
+def line_ids(wide: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each line of ``_codes``."""
+    place = np.arange(len(wide), dtype=np.uint64) - np.repeat(begins, sizes).astype(np.uint64)
+    return mix(np.add.reduceat(mix((wide << np.uint64(32)) | (place & np.uint64(0xFFFFFFFF))), begins), 1)
+
+
 def hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of each line, the hashes of all shingles, and where each line's begin.
 
     A line shorter than a shingle is its only one."""
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    begins = np.cumsum(sizes) - sizes
-    wide = codes.astype(np.uint64)
-    place = np.arange(len(codes), dtype=np.uint64) - np.repeat(begins, sizes).astype(np.uint64)
-    whole = mix(np.add.reduceat(mix((wide << np.uint64(32)) | (place & np.uint64(0xFFFFFFFF))), begins), 1)
+    wide, begins, sizes = _codes(lines)
+    whole, codes = line_ids(wide, begins, sizes), wide
     padded = np.concatenate((wide, np.zeros(size, np.uint64)))
     grams = np.zeros(len(codes), np.uint64)
     for j in range(size):
@@ -76,20 +84,21 @@ def signatures(lines: list[str], how: Fuzzy) -> tuple[np.ndarray, np.ndarray]:
     return whole, np.stack(bands, 1).view(np.int64)
 
 
-def _places(docs: DataFrame, how: Fuzzy) -> DataFrame:
-    """``doc_id``, ``line`` and ``id``, the hash of its text, for every line."""
+def _places(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``line`` and ``id``, the hash of its text, for every line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                found = [split_lines(t) for t in part.column(1).to_pylist()]
+                found = [split_lines(t) for t in part.column(2).to_pylist()]
                 if not any(found):
                     continue
-                doc = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), [len(x) for x in found])))
+                of = pa.array(np.repeat(np.arange(len(part)), [len(x) for x in found]))
                 numbers, lines = zip(*(x for one in found for x in one))
-                yield pa.record_batch([doc, pa.array(numbers, pa.int32()), pa.array(hashes(list(lines), how.shingle)[0])], ["doc_id", "line", "id"])
+                yield pa.record_batch([part.column(0).take(of), part.column(1).take(of), pa.array(numbers, pa.int32()), pa.array(line_ids(*_codes(list(lines))).view(np.int64))],
+                                      ["doc_id", "text_key", "line", "id"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, line int, id long")
+    return docs.select("doc_id", "text_key", "text").mapInArrow(read, "doc_id long, text_key long, line int, id long")
 
 
 def _buckets(docs: DataFrame, how: Fuzzy) -> DataFrame:
@@ -106,8 +115,8 @@ def _buckets(docs: DataFrame, how: Fuzzy) -> DataFrame:
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``id`` and ``line_text`` for ``places`` (doc_id, line, id)."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("lines"))
+    """``id`` and ``line_text`` for ``places`` (doc_id, text_key, line, id)."""
+    wanted = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line", "id")).alias("lines"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,45 +125,87 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
                 rows = [(x["id"], parts[x["line"]].strip()) for x in lines.as_py() if x["line"] < len(parts)]
                 yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["id", "line_text"])
 
-    return docs.filter("text is not null").join(wanted.hint("merge"), "doc_id").select("text", "lines").mapInArrow(read, "id long, line_text string").dropDuplicates(["id"])
+    return docs.filter("text is not null").join(wanted.hint("merge"), ["doc_id", "text_key"]).select("text", "lines").mapInArrow(read, "id long, line_text string").dropDuplicates(["id"])
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows of tiles (pivot, left, right, ...), many whole tiles at a time, and where each tile ends."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = np.stack([table.column(c).to_numpy() for c in ("pivot", "left", "right")])
+        ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+        if len(ends):
+            yield table.slice(0, ends[-1]), ends
+        rest = table.slice(ends[-1] if len(ends) else 0)
+    if rest is not None and len(rest):
+        yield rest, np.array([len(rest)])
+
+
+def _links(members: DataFrame, how: Fuzzy) -> DataFrame:
+    """Links ``a``, ``b`` of each tile of ``members`` (pivot, left, right, member, side, line_text).
+
+    Most tiles hold two lines, so a task takes many at once and makes the shingles of each line one time."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, ends in whole_tiles(batches):
+            ids, side, pivots = (table.column(c).to_numpy() for c in ("member", "side", "pivot"))
+            _, first, line = np.unique(ids, return_index=True, return_inverse=True)
+            _, grams, starts = hashes(table.column("line_text").take(pa.array(first)).to_pylist(), how.shingle)
+            sets, links = [np.unique(own) for own in np.split(grams, starts[1:])], []
+            for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                if b - a == 2:
+                    # One of the two is the pivot.
+                    one, two = sets[line[a]], sets[line[a + 1]]
+                    both = np.sort(np.concatenate((one, two)))
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    if 100 * shared >= how.percent * (len(both) - shared):
+                        links.append((int(ids[a]), int(ids[a + 1])))
+                elif b - a > 2:
+                    pivot = int(np.flatnonzero(ids[a:b] == pivots[a])[0])
+                    links += region_links(ids[a:b], [sets[i] for i in line[a:b].tolist()], side[a:b].copy(), pivot, how.percent)
+            one, two = zip(*links) if links else ((), ())
+            yield pa.record_batch([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["a", "b"])
+
+    key = ["pivot", "left", "right"]
+    return members.select(*key, "member", "side", "line_text").repartition(*key).sortWithinPartitions(*key).mapInArrow(join, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
-    """``doc_id`` and ``lines``, the numbers of the lines to remove, for documents that have any.
+    """``doc_id``, ``text_key`` (hash of the text) and ``lines``, the numbers of the lines to remove, for documents
+    that have any.
 
     Lines are compared without outer blanks; blank lines are never removed. Lines of rows without a
-    doc_id are left alone; rows that repeat a doc_id are treated as one document. Equal lines are told
-    by a 64-bit hash."""
-    docs = docs.filter("doc_id is not null")
-    places = stored(_places(docs, how), "line_places")
-    lines = stored(places.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("x"), F.count("*").alias("n")).select("id", "x.*", "n"), "distinct_lines")
+    doc_id are left alone; rows that repeat both doc_id and text are treated as one document, different texts
+    with one doc_id as several. Equal lines are told by a 64-bit hash. Other columns are ignored."""
+    docs = docs.filter("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    places = stored(_places(docs), "line_places")
+    lines = stored(places.groupBy("id").agg(F.min(F.struct("doc_id", "text_key", "line")).alias("x"), F.count("*").alias("n")).select("id", "x.*", "n"), "distinct_lines")
 
     # The smallest id of a bucket is the pivot of its lines; buckets with the same pivot are one region.
     bucket = W.partitionBy("band")
     met = _buckets(docs, how).select(F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"), F.col("id").alias("member"))
     regions = stored(met.filter("pivot <> last").select("pivot", "member").distinct(), "line_regions")
     wanted = regions.select(F.col("member").alias("id")).distinct()
-    texts = stored(_texts(docs, lines.join(wanted, "id").select("doc_id", "line", "id")).withColumnRenamed("id", "member"), "line_texts")
-
-    def shingles(column: pa.ChunkedArray) -> list[np.ndarray]:
-        _, grams, starts = hashes(column.to_pylist(), how.shingle)
-        return [np.unique(own) for own in np.split(grams, starts[1:])]
+    texts = stored(_texts(docs, lines.join(wanted, "id").select("doc_id", "text_key", "line", "id")).withColumnRenamed("id", "member"), "line_texts")
 
     inside = regions.join(texts.select("member", F.length("line_text").alias("n")), "member")
-    links = join_regions(tiles(inside, how.block).join(texts, "member"), "line_text", shingles, how.percent)
+    links = _links(tiles(inside, how.block).join(texts, "member"), how)
     roots = components(links).withColumnRenamed("node", "id")
 
-    grouped = lines.join(roots, "id", "left").filter("n > 1 or root is not null").select("id", "doc_id", "line", F.coalesce("root", "id").alias("root"))
-    keepers = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
+    grouped = lines.join(roots, "id", "left").filter("n > 1 or root is not null").select("id", "doc_id", "text_key", "line", F.coalesce("root", "id").alias("root"))
+    keepers = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "text_key", "line")).alias("kept"))
     fate = stored(grouped.select("id", "root").join(keepers, "root").select("id", "kept"), "line_fates")
-    gone = places.join(fate, "id").filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("line") != F.col("kept.line")))
-    return gone.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    gone = places.join(fate, "id").filter(F.struct("doc_id", "text_key", "line") != F.col("kept"))
+    return gone.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
 def without_repeats(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, their number; other columns stay."""
-    gone = stored(repeated_lines(docs, how).withColumnRenamed("lines", "_gone"), "removed_lines")
-    kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_gone", i))
-    found = docs.join(gone.hint("merge"), "doc_id", "left")
-    return found.select(*(F.col(f"`{c}`") if c != "text" else F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-                          for c in docs.columns if c != "n_removed"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"))
+    gone = stored(repeated_lines(docs, how), "removed_lines")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text"))
+    found = rows.join(gone.hint("merge"), (F.col("of_doc") == F.col("doc_id")) & (F.col("of_text") == F.col("text_key")), "left")
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains("lines", i)), "\n")
+    return found.select(*(F.when(F.col("lines").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c)
+                          for c in docs.columns if c != "n_removed"), F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed"))

@@ -124,6 +124,15 @@ def test_repeated_lines(spark):
     assert got == {1: (texts[0][1], 0), 2: ("another\n\nlast", 1), 3: ("", 1), 4: (None, 0), 5: ("own", 0), None: (line, 0)}
 
 
+def test_texts_that_share_an_id_and_columns_that_clash(spark):
+    """Made-up rows: each text of an id keeps its own unique lines."""
+    rows = [(1, "same\nfirst own", "a", 1), (1, "same\nsecond own", "b", 2), (1, "same\nfirst own", "c", 3), (2, None, "d", 4)]
+    found = line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, lines string, _gone int"))
+    assert found.columns == ["doc_id", "text", "lines", "_gone", "n_removed"]
+    got = {r["_gone"]: (r["text"], r["lines"], r["n_removed"]) for r in found.collect()}
+    assert got[1][::2] == got[3][::2] and {got[1][0], got[2][0]} in ({"same\nfirst own", "second own"}, {"first own", "same\nsecond own"}) and got[4] == (None, "d", 0)
+
+
 def test_near_copies_of_lines_that_share_a_template(spark):
     """Made-up lines of one template: near copies must be found among many lines that are almost as close."""
     rng = random.Random(4)
