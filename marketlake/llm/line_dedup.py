@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.ngram_join import region_links, tiles
@@ -60,7 +60,8 @@ def hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     padded = np.concatenate((wide, np.zeros(size, np.uint64)))
     grams = np.zeros(len(codes), np.uint64)
     for j in range(size):
-        grams = grams * np.uint64(0x100000001B3) + padded[j : j + len(codes)]
+        grams *= np.uint64(0x100000001B3)
+        grams += padded[j : j + len(codes)]
     counts = np.maximum(sizes - size + 1, 1)
     starts = np.cumsum(counts) - counts
     grams = grams[np.repeat(begins - starts, counts) + np.arange(int(counts.sum()))]
@@ -105,8 +106,8 @@ def _buckets(docs: DataFrame, how: Fuzzy) -> DataFrame:
     """``band`` and ``id`` for every band of every line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                lines = list({line for t in batch.column(0).slice(at, 200).to_pylist() for _, line in split_lines(t)})
+            for at in range(0, len(batch), 50):
+                lines = list({line for t in batch.column(0).slice(at, 50).to_pylist() for _, line in split_lines(t)})
                 if lines:
                     whole, bands = signatures(lines, how)
                     yield pa.record_batch([pa.array(bands.ravel()), pa.array(np.repeat(whole, how.bands))], ["band", "id"])
@@ -128,6 +129,47 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.filter("text is not null").join(wanted.hint("merge"), ["doc_id", "text_key"]).select("text", "lines").mapInArrow(read, "id long, line_text string").dropDuplicates(["id"])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; for short arrays faster than NumPy's own."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def _regions(buckets: DataFrame) -> DataFrame:
+    """``pivot`` and ``member`` for the lines of every bucket (band, id) that holds different ones.
+
+    The smallest id of a bucket is its pivot. A task keeps each line of a bucket once, however often it comes."""
+    def once(rows: np.ndarray) -> np.ndarray:
+        rows = rows[:, np.lexsort(rows[::-1])]
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(0)
+        return rows[:, new]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, kept = [np.zeros((2, 0), np.int64)], 0, 0
+        for batch in batches:
+            held.append(np.stack([c.to_numpy() for c in batch.columns]))
+            size += len(batch)
+            if size > 2 * kept + 4_000_000:
+                held = [once(np.hstack(held))]
+                size = kept = held[0].shape[1]
+        rows = np.hstack(held)
+        rows = rows[:, np.argsort(rows[0])]
+        # Most buckets hold one line; only the others need a full sort.
+        same = np.zeros(rows.shape[1] + 1, bool)
+        same[1:-1] = rows[0, 1:] == rows[0, :-1]
+        band, own = once(rows[:, same[:-1] | same[1:]])
+        first = np.flatnonzero(np.diff(band, prepend=~band[:1]))
+        sizes = np.diff(np.append(first, len(band)))
+        pivots, crowded = np.repeat(own[first], sizes), np.repeat(sizes > 1, sizes)
+        table = pa.table({"pivot": pivots[crowded], "member": own[crowded]})
+        yield from table.to_batches(100_000)
+
+    return buckets.repartition("band").mapInArrow(meet, "pivot long, member long").distinct()
+
+
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Sorted rows of tiles (pivot, left, right, ...), many whole tiles at a time, and where each tile ends."""
     rest = None
@@ -152,7 +194,7 @@ def _links(members: DataFrame, how: Fuzzy) -> DataFrame:
             ids, side, pivots = (table.column(c).to_numpy() for c in ("member", "side", "pivot"))
             _, first, line = np.unique(ids, return_index=True, return_inverse=True)
             _, grams, starts = hashes(table.column("line_text").take(pa.array(first)).to_pylist(), how.shingle)
-            sets, links = [np.unique(own) for own in np.split(grams, starts[1:])], []
+            sets, links = [distinct(own) for own in np.split(grams, starts[1:])], []
             for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
                 if b - a == 2:
                     # One of the two is the pivot.
@@ -182,10 +224,8 @@ def repeated_lines(docs: DataFrame, how: Fuzzy = Fuzzy()) -> DataFrame:
     places = stored(_places(docs), "line_places")
     lines = stored(places.groupBy("id").agg(F.min(F.struct("doc_id", "text_key", "line")).alias("x"), F.count("*").alias("n")).select("id", "x.*", "n"), "distinct_lines")
 
-    # The smallest id of a bucket is the pivot of its lines; buckets with the same pivot are one region.
-    bucket = W.partitionBy("band")
-    met = _buckets(docs, how).select(F.min("id").over(bucket).alias("pivot"), F.max("id").over(bucket).alias("last"), F.col("id").alias("member"))
-    regions = stored(met.filter("pivot <> last").select("pivot", "member").distinct(), "line_regions")
+    # Buckets with the same pivot are one region.
+    regions = stored(_regions(_buckets(docs, how)), "line_regions")
     wanted = regions.select(F.col("member").alias("id")).distinct()
     texts = stored(_texts(docs, lines.join(wanted, "id").select("doc_id", "text_key", "line", "id")).withColumnRenamed("id", "member"), "line_texts")
 
