@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, how: CoTraining = CoTraining()) ->
             yield pa.record_batch([pa.array([x[0].astype(np.int32) for x in found], pa.list_(pa.int32())), pa.array([x[1].astype(np.float32) for x in found], pa.list_(pa.float32())),
                                    *batch.columns[1:]], ["at", "value", "source", "lang", "n_chars", "y", "doc_id"])
 
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "source", "lang", "n_chars", "y", "doc_id").mapInArrow(
+    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(drawn), "doc_id").select("text", "source", "lang", "n_chars", "y", "doc_id").mapInArrow(
         read, "at array<int>, value array<float>, source string, lang string, n_chars long, y int, doc_id long").toArrow().sort_by("doc_id")
     text = [(a.values.to_numpy(), v.values.to_numpy()) for a, v in zip(rows["at"], rows["value"])]
     meta = [meta_features(*x) for x in zip(*(rows[c].to_pylist() for c in ("source", "lang", "n_chars")))]

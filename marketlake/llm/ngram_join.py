@@ -177,6 +177,7 @@ def similar_groups(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame
 
     Texts that are null or have no word have no shingles and no links. Equal sets are one document to the
     join, so copies cost nothing. A null doc_id is in no component."""
+    docs = docs.select("doc_id", "text")
     prefixes = stored(_prefixes(docs, how), "prefixes")
     regions = stored(_regions(prefixes), "regions")
     wanted = regions.select("member").distinct()

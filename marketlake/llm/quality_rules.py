@@ -102,10 +102,11 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk(
     A cutoff passes if the exact (Clopper-Pearson) upper bound on its share of rejected good documents
     is within the rule's part of ``risk.share``. The doubt is divided among all strata and rules
     (Bonferroni). Within a rule the cutoffs are tested from lenient to strict and the first that fails
-    ends the sequence, so that they need no further division. Of those that passed, the one that rejects
+    ends the sequence, so that they need no further division. A document with several labels counts once, as good
+    if all of them say so. Of those that passed, the one that rejects
     most documents labelled bad is taken, the most lenient on ties; null if none rejects any."""
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0), F.lit(False))
-    marks = labels.filter(F.col("quality").isNotNull()).select("doc_id", good.alias("_good"))
+    marks = labels.filter(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min(good).alias("_good"))
     held = (measured.filter(~base_failed()).select("doc_id", F.col(stratum).alias("stratum"), *(v.alias(k) for k, v in rates().items()))
             .join(marks, "doc_id"))
     tried = [(rule, i, cut) for rule, cuts in risk.cutoffs.items() for i, cut in enumerate(cuts)]

@@ -34,6 +34,7 @@ def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of all sources to target weights takes."""
     taken = mixing.copies(mixing.word_sizes(table(spark, base, "documents")))
+    taken = taken.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 

@@ -124,6 +124,18 @@ def test_repeated_lines(spark):
     assert got == {1: (texts[0][1], 0), 2: ("another\n\nlast", 1), 3: ("", 1), 4: (None, 0), 5: ("own", 0), None: (line, 0)}
 
 
+def test_clashing_columns_and_repeated_labels(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(60)) + (" #" * 9 if i % 5 == 0 else "")
+    rows = [(i, text(i), "en", "s", 9, "x", 1, 1) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, member string, y int, n int")
+    assert ngram_join.keep_one_per_group(docs).columns == docs.columns and ngram_join.keep_one_per_group(docs).count() == 400
+    labels = [(i, int(i % 5 > 0), 0) for i in range(400)]
+    marks = lambda times: spark.createDataFrame(labels * times, "doc_id long, quality int, toxic int")
+    assert cotraining.score(docs, cotraining.train(docs, marks(1))).count() == 400
+    kept = [quality_rules.rule_verdicts(docs, marks(times)).filter("kept").count() for times in (1, 9)]
+    assert kept == [400, 400], "labels that repeat certify no more than the documents they are on"
+
+
 def test_texts_that_share_an_id_and_columns_that_clash(spark):
     """Made-up rows: each text of an id keeps its own unique lines."""
     rows = [(1, "same\nfirst own", "a", 1), (1, "same\nsecond own", "b", 2), (1, "same\nfirst own", "c", 3), (2, None, "d", 4)]
