@@ -28,38 +28,59 @@ def series(panel: DataFrame, key: str, values: Sequence[str], ts: str = "ts") ->
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
-    flat = column.combine_chunks()
-    return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
+    return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
-def pair_blocks(wide: DataFrame, key: str, products: Callable[[pa.Table, pa.Table], dict[str, np.ndarray]],
-                columns: Sequence[str], diagonal: bool = False, block: int = BLOCK) -> DataFrame:
-    """``a``, ``b`` and ``columns`` for every pair of keys a < b of ``wide`` (with ``diagonal`` a <= b).
+def lists(x: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists, NaN as null."""
+    flat = x.ravel()
+    return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.array(flat, pa.float64(), mask=np.isnan(flat)))
 
-    ``products`` gets the rows of two blocks and returns one matrix per column: rows stand for the keys of
-    the first block, columns for those of the second. It must not depend on the order of a pair."""
+
+def meeting_blocks(wide: DataFrame, key: str, block: int) -> DataFrame:
+    """The rows of ``wide`` once for every pair of blocks (``_left``, ``_right``) that their own block is in."""
     blocks = -(-wide.count() // block) or 1
     own = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
     meets = F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda j: F.struct(
         F.least(own, j).alias("left"), F.greatest(own, j).alias("right"), own.alias("own"))))
-    dealt = wide.select("*", meets.alias("_m")).select(*wide.columns, F.col("_m.left").alias("_left"), F.col("_m.right").alias("_right"), F.col("_m.own").alias("_own"))
+    return wide.select("*", meets.alias("_m")).select(*wide.columns, F.col("_m.left").alias("_left"), F.col("_m.right").alias("_right"), F.col("_m.own").alias("_own"))
+
+
+def two_sides(group: pa.Table) -> tuple[pa.Table, pa.Table, bool]:
+    """The rows of both blocks of a pair from ``meeting_blocks``, and whether they are the same block."""
+    side = group.column("_own").to_numpy()
+    left, right = group.column("_left")[0].as_py(), group.column("_right")[0].as_py()
+    return group.filter(pa.array(side == left)), group.filter(pa.array(side == right)), left == right
+
+
+def pair_blocks(wide: DataFrame, key: str, products: Callable[[pa.Table, pa.Table], dict[str, np.ndarray]],
+                columns: Sequence[str], diagonal: bool = False, block: int = BLOCK, dated: bool = False) -> DataFrame:
+    """``a``, ``b`` and ``columns`` for every pair of keys a < b of ``wide`` (with ``diagonal`` a <= b).
+
+    ``products`` gets the rows of two blocks and returns one matrix per column: rows stand for the keys of
+    the first block, columns for those of the second. It must not depend on the order of a pair. With
+    ``dated``, the matrices have a third axis, and each column holds an array of its values."""
+    kind = pa.list_(pa.float64()) if dated else pa.float64()
+    schema = pa.schema([("a", pa.string()), ("b", pa.string()), *((c, kind) for c in columns)])
 
     def join(group: pa.Table) -> pa.Table:
-        side = group.column("_own").to_numpy()
-        left, right = group.column("_left")[0].as_py(), group.column("_right")[0].as_py()
-        one, two = group.filter(pa.array(side == left)), group.filter(pa.array(side == right))
-        found = products(one, two) if len(one) and len(two) else dict.fromkeys(columns, np.zeros((len(one), len(two))))
+        one, two, same = two_sides(group)
+        if not len(one) or not len(two):
+            return schema.empty_table()
+        found = products(one, two)
         a, b = np.array(one.column(key).to_pylist(), object), np.array(two.column(key).to_pylist(), object)
         i, j = np.indices((len(a), len(b))).reshape(2, -1)
-        if left == right:
+        if same:
             kept = (a[i] < b[j]) | (diagonal & (i == j))
             i, j = i[kept], j[kept]
         first = a[i] <= b[j]
-        cells = {c: found[c][i, j] for c in columns}
-        return pa.table({"a": pa.array(np.where(first, a[i], b[j]), pa.string()), "b": pa.array(np.where(first, b[j], a[i]), pa.string()),
-                         **{c: pa.array(x, pa.float64(), mask=np.isnan(x)) for c, x in cells.items()}})
+        cells = [found[c][i, j] for c in columns]
+        return pa.table([pa.array(np.where(first, a[i], b[j]), pa.string()), pa.array(np.where(first, b[j], a[i]), pa.string()),
+                         *(lists(x) if dated else pa.array(x, pa.float64(), mask=np.isnan(x)) for x in cells)], schema)
 
-    return dealt.groupBy("_left", "_right").applyInArrow(join, "a string, b string, " + ", ".join(f"{c} double" for c in columns))
+    result = "a string, b string, " + ", ".join(f"{c} {'array<double>' if dated else 'double'}" for c in columns)
+    return meeting_blocks(wide, key, block).groupBy("_left", "_right").applyInArrow(join, result)
 
 
 def correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:

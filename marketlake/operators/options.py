@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import normalize_option_type, side_of
 from marketlake.operators.bars import ordered_counts
+from marketlake.session import materialize
 
 TERM_TARGET_DAYS = (7, 30, 90)
 TARGET_DELTAS = (0.10, 0.25, 0.50)
@@ -125,18 +126,20 @@ def union_picks(quotes: DataFrame, asof=None) -> DataFrame:
     return sel.join(won, ["underlying", "expiration"])
 
 
-def atm_rows(live: DataFrame, keys: Sequence[str] = ("underlying", "expiration")) -> DataFrame:
+def atm_rows(live: DataFrame, keys: Sequence[str] = ("underlying", "expiration"), totals: Sequence[str] = ()) -> DataFrame:
     """The at-the-money row per key, by default (underlying, expiration): least ``abs(abs(delta) - 0.5)`` (ties by
     quote id) among rows with a delta; for groups without any delta, the strike nearest the
-    group's median strike (ties by quote id)."""
+    group's median strike (ties by quote id). ``totals`` are columns to add up over the whole key, as ``<name>_sum``."""
     g = list(keys)
+    sums = [f"{c}_sum" for c in totals]
     keep = [c for c in live.columns if c not in g]
     by_delta = F.min_by(F.struct(*keep), F.when(F.col("delta").isNotNull(),
                                                 F.struct(F.abs(F.abs(F.col("delta")) - 0.5), F.col("quote_id"))))
-    stats = live.groupBy(*g).agg(by_delta.alias("_top"), F.median("strike").alias("_med"))
-    picked = stats.filter(F.col("_top").isNotNull()).select(*g, "_top.*")
-    no_delta = stats.filter(F.col("_top").isNull()).select(*g, "_med")
-    fallback = top1(live.join(no_delta, g), g, F.struct(F.abs(F.col("strike") - F.col("_med")), F.col("quote_id")), keep)
+    stats = live.groupBy(*g).agg(by_delta.alias("_top"), F.median("strike").alias("_med"),
+                                  *[F.sum(c).alias(s) for c, s in zip(totals, sums)])
+    picked = stats.filter(F.col("_top").isNotNull()).select(*g, "_top.*", *sums)
+    no_delta = stats.filter(F.col("_top").isNull()).select(*g, "_med", *sums)
+    fallback = top1(live.join(no_delta, g), g, F.struct(F.abs(F.col("strike") - F.col("_med")), F.col("quote_id")), keep + sums)
     return picked.unionByName(fallback)
 
 
@@ -211,10 +214,12 @@ def option_features(quotes: DataFrame) -> DataFrame:
     """Per underlying: ATM implied volatility by term bucket, mean ATM Greeks over expirations, flow
     totals over live quotes and the fitted IV term structure."""
     live = term_buckets(distinct_quotes(quotes))
-    atm = atm_rows(live)
-    iv = iv_term_structure(live, atm)
+    # One row per expiration carries all that the features need, so only this step reads the quotes.
+    atm = materialize(atm_rows(live, totals=["volume", "open_interest"]).select(
+        "underlying", "bucket", "implied_volatility", *GREEKS, F.col("volume_sum").alias("volume"), F.col("open_interest_sum").alias("open_interest")))
+    iv = iv_term_structure(atm, atm)
     greeks = atm.groupBy("underlying").agg(*[F.avg(g).alias(f"{g}_atm_mean") for g in GREEKS])
-    flows = chain_flow_totals(live)
+    flows = chain_flow_totals(atm)
     out = iv.join(greeks, "underlying", "left").join(flows, "underlying", "left")
     return out.select("underlying", F.col("iv_1w").alias("iv_atm_1w"), F.col("iv_1m").alias("iv_atm_1m"),
                       F.col("iv_3m").alias("iv_atm_3m"), *[f"{g}_atm_mean" for g in GREEKS], "volume_sum",

@@ -21,6 +21,7 @@ from marketlake.operators import macro as M
 from marketlake.operators import options as O
 from marketlake.operators import regimes as R
 from marketlake.operators import risk as K
+from marketlake.operators.components import panel_components
 from marketlake.operators.panel import densify
 from marketlake.session import ensure_utc, job_dir, materialize, new_run_dir
 from marketlake.sources.tables import Lake
@@ -99,7 +100,7 @@ def option_features(spark: SparkSession, base: str, out: str | None = None) -> D
     feats.write.mode("overwrite").parquet(f"{out}/features")
     stored = spark.read.parquet(f"{out}/features")
     K.pca_cross_section(stored, "underlying", O.FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{out}/pca_loadings")
-    K.feature_tree(stored, "underlying", O.FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{out}/tree")
+    K.feature_tree(stored, "underlying", O.FEATURE_COLUMNS, scores=True).write.mode("overwrite").parquet(f"{out}/tree")
     return stored
 
 
@@ -189,10 +190,7 @@ def pca_features(block: DataFrame, key: str = "pair", cols=("mom_5", "mom_21", "
     st = x.groupBy("col").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
     z = materialize(x.join(st, "col").select("col", "ts", F.when(F.col("_s") > 0, (F.col("value") - F.col("_m")) / F.col("_s"))
                                              .otherwise(0.0).alias("z")))
-    n_cols = cols_live.select(F.count("*")).scalar()
-    n_dates = live.select(F.count("*")).scalar()
-    k = F.least(F.lit(max_k), n_cols, F.greatest(F.lit(1), F.floor(n_dates * 0.8))).cast("int")
-    load = K.pca_loadings(K.covariance_long(z, "col", "z"), k)
+    load = materialize(panel_components(z, "col", "z", lambda columns, dates: min(max_k, columns, max(1, dates * 4 // 5))))
     scores = (z.join(load.select(F.col("symbol").alias("col"), "pc", "loading"), "col")
               .groupBy("ts", "pc").agg(F.sum(F.col("z") * F.col("loading")).alias("score")))
     pcs = load.select("pc").distinct()

@@ -395,7 +395,13 @@ def risk_return_screen(spark, base) -> DataFrame:
 
 def feature_mst(spark, base) -> DataFrame:
     from marketlake.operators.risk import feature_tree
-    return feature_tree(option_features(spark, base), "underlying", O.FEATURE_COLUMNS)
+    return feature_tree(option_features(spark, base), "underlying", O.FEATURE_COLUMNS).drop("corr")
+
+
+def option_feature_tree_edges(spark, base) -> DataFrame:
+    """The tree over underlyings that the option feature run writes, linked by features and component scores."""
+    from marketlake.operators.risk import feature_tree
+    return feature_tree(materialize(option_features(spark, base)), "underlying", O.FEATURE_COLUMNS, scores=True)
 
 
 # ---------------------------------------------------------------- fitted regimes and volatility

@@ -1,10 +1,12 @@
 """Return trees and component scores on small hand-made returns."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pytest
 
+from marketlake.operators import components
 from marketlake.operators import dependence as D
 from marketlake.operators import risk as K
 
@@ -42,3 +44,71 @@ def test_dates_with_any_close(spark):
                                "symbol string, ts timestamp, close double")
     assert {r.ts: r.n_symbols for r in D.complete_dates(df).collect()} == {DAYS[0]: 2}
     assert {r.ts: r.n_symbols for r in D.complete_dates(df, every=False).collect()} == {DAYS[0]: 2, DAYS[1]: 1}
+
+
+def test_components_of_more_series_than_dates(spark, monkeypatch):
+    monkeypatch.setattr(components, "STACK", 4)
+    x = np.random.default_rng(8).normal(size=(6, 60)) * np.linspace(1, 3, 60)
+    df = spark.createDataFrame([(f"S{j:02}", DAYS[i], float(x[i, j])) for i in range(6) for j in range(60)], "symbol string, ts timestamp, ret double")
+    got = components.panel_components(df, "symbol", "ret", lambda keys, dates: dates).toPandas()
+    values, vectors = K.signed_eigh(np.cov(x, rowvar=False))
+    assert len(got) == 5 * 60  # six dates vary in five directions
+    wide = got.pivot(index="symbol", columns="pc", values="loading")
+    assert np.allclose(wide, vectors[:, :5], atol=1e-8)
+    assert np.allclose(got.groupby("pc")["ratio"].first(), values[:5] / values.sum())
+    one_date = df.filter(df.ts == DAYS[0])
+    assert components.panel_components(one_date, "symbol", "ret", lambda keys, dates: 3).count() == 0
+    assert components.panel_components(df.limit(0), "symbol", "ret", lambda keys, dates: 3).count() == 0
+
+
+def test_dynamic_correlation_steps_through_every_date(spark):
+    x = np.random.default_rng(9).normal(size=(12, 5)) * 0.01
+    df = spark.createDataFrame([(f"S{j}", t, float(x[i, j])) for i, t in enumerate(DAYS[:12]) for j in range(5)], "symbol string, ts timestamp, ret double")
+    sigma = K.ewma_vol(df)
+    s = sigma.toPandas().pivot(index="ts", columns="symbol", values="sigma").to_numpy()
+    got = {(r.ts, r.a, r.b): (r.corr, r["cov"]) for r in K.dcc_corr_cov(df, sigma, block=2).collect()}
+    assert len(got) == 12 * 10
+    z = x / (s + 1e-12)
+    q = start = np.cov(z, rowvar=False)
+    for i, t in enumerate(DAYS[:12]):
+        if i:
+            q = 0.01 * start + 0.01 * np.outer(z[i - 1], z[i - 1]) + 0.98 * q
+        for a, b in itertools.combinations(range(5), 2):
+            corr = q[a, b] / np.sqrt(q[a, a] * q[b, b])
+            assert got[t, f"S{a}", f"S{b}"] == pytest.approx((corr, corr * s[i, a] * s[i, b]), rel=1e-6)
+
+
+@pytest.mark.parametrize("block", [3, 100])
+def test_tree_of_vectors_equals_that_of_all_edges(spark, block):
+    x = np.random.default_rng(10).normal(size=(11, 6))
+    x[3, 2] = np.nan
+    x[7] = 5.0
+    rows = [(f"K{i:02}", [None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "key string, x array<double>")
+    got = {(r.u, r.v): (r.distance, r.corr) for r in K.vector_tree(df, block=block).collect()}
+    edges = []
+    for i, j in itertools.combinations(range(11), 2):
+        corr = None if {i, j} & {3, 7} else np.corrcoef(x[i], x[j])[0, 1]
+        edges.append((1.0 if corr is None else 1 - abs(corr), f"K{i:02}", f"K{j:02}", corr))
+    part, want = {k: {k} for k, _ in rows}, {}
+    for distance, u, v, corr in sorted(edges, key=lambda e: e[:3]):
+        if part[u] is not part[v]:
+            part[u] |= part[v]
+            part.update(dict.fromkeys(part[u], part[u]))
+            want[u, v] = (pytest.approx(distance), None if corr is None else pytest.approx(corr))
+    assert got == want and len(got) == 10
+    assert K.vector_tree(df.limit(2)).count() == 0
+
+
+def test_feature_tree_with_component_scores(spark):
+    rows = [(f"K{i}", *map(float, r)) for i, r in enumerate(np.random.default_rng(11).normal(size=(6, 4)))]
+    df = spark.createDataFrame(rows, "name string, a double, b double, c double, d double")
+    z = np.array([r[1:] for r in rows])
+    z = (z - z.mean(0)) / z.std(0)
+    _, vectors = K.signed_eigh(np.cov(z, rowvar=False))
+    full = np.hstack([np.array([r[1:] for r in rows]), z @ vectors[:, :4]])
+    tree = K.feature_tree(df, "name", ["a", "b", "c", "d"], scores=True).collect()
+    assert len(tree) == 5
+    for r in tree:
+        assert r.corr == pytest.approx(np.corrcoef(full[int(r.u[1])], full[int(r.v[1])])[0, 1])
+        assert r.distance == pytest.approx(1 - abs(r.corr))
