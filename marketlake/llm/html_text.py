@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_HIDDEN_STYLE = re.compile(r"""(?i)(?:^|\s)style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""")
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+_SPECIAL = re.compile(r"""[>"']""")
+_STYLE = re.compile(r"""(?i)(?:^|\s)style\s*=\s*["']?([^"'>]*)""")
+_UNSEEN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?=[\s=/]|$)")
 _QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
 _SPAN = re.compile(r"""(?i)\bcolspan\s*=\s*["']?(\d{1,3})""")
@@ -45,36 +47,68 @@ class Node:
         self.tag, self.attributes, self.children, self.depth = tag, attributes, [], 0
 
 
+class _Tags:
+    """Finds where tags end: at the first ``>`` outside quotes.
+
+    Tags that never end are text. What their search has passed is remembered, so that a page full of them is
+    still read in time proportional to its length."""
+
+    def __init__(self, page: str):
+        self.page, self.hopeless = page, set()
+        self.since, self.special = 0, -1
+
+    def _next_special(self, at: int) -> int:
+        if not self.since <= at <= self.special:
+            found = _SPECIAL.search(self.page, at)
+            self.since, self.special = at, found.start() if found else len(self.page)
+        return self.special
+
+    def end(self, at: int) -> int:
+        """The place of the ``>`` that ends a tag whose attributes start at ``at``, or -1."""
+        passed = []
+        while (at := self._next_special(at)) < len(self.page) and at not in self.hopeless:
+            if self.page[at] == ">":
+                return at
+            passed.append(at)
+            at = self.page.find(self.page[at], at + 1) + 1
+            if not at:
+                break
+        self.hopeless.update(passed)
+        return -1
+
+
 def build(page: str) -> Node:
     """The tree of a page; text is unescaped. Stray end tags and unclosed elements do no harm.
 
     Visible inline elements don't change the layout, so their content goes to the element around them."""
     root = Node("html")
-    stack, at, opened = [root], 0, Counter()
+    stack, at, seek, tags = [root], 0, 0, _Tags(page)
+    places: defaultdict[str, list[int]] = defaultdict(list)
 
-    def close(tags: set[str], within: set[str]) -> None:
-        if not any(opened[t] for t in tags):
+    def close(names: set[str], within: set[str]) -> None:
+        """Close the innermost open element of ``names``, with those of ``names`` right around it, unless one of ``within`` is inside it."""
+        outer = max((places[t][-1] for t in names if places[t]), default=0)
+        if not outer or any(places[t] and places[t][-1] >= outer for t in within):
             return
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in within:
-                return
-            if stack[i].tag in tags:
-                outer = i
-                while outer > 1 and stack[outer - 1].tag in tags:
-                    outer -= 1
-                for k in range(len(stack) - 1, outer - 1, -1):
-                    opened[stack[k].tag] -= 1
-                    if stack[k].children is stack[k - 1].children and stack[k].tag in BLOCK:
-                        stack[k].children.append(Node("br"))
-                del stack[outer:]
-                return
-
-    while token := _TOKEN.search(page, at):
+        while outer > 1 and stack[outer - 1].tag in names:
+            outer -= 1
+        for k in range(len(stack) - 1, outer - 1, -1):
+            places[stack[k].tag].pop()
+            if stack[k].children is stack[k - 1].children and stack[k].tag in BLOCK:
+                stack[k].children.append(Node("br"))
+        del stack[outer:]
+
+    while token := _MARKUP.search(page, seek):
+        end = tags.end(token.end()) if token[2] else token.end() - 1
+        if end < 0:
+            seek = token.end()
+            continue
         if token.start() > at:
             stack[-1].children.append(html.unescape(page[at : token.start()]))
-        at = token.end()
+        at = seek = end + 1
         if not token[2]:
             continue
+        attributes = page[token.end() : end]
         tag = token[2].lower()
         if token[1]:
             close({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag} if tag not in ("td", "th", "tr", "tbody") else {"table"})
@@ -83,8 +117,8 @@ def build(page: str) -> Node:
             close(*IMPLIED[tag])
         if tag in BLOCK:
             close({"p"}, {"td", "th", "li", "table", "button"})
-        node, outer = Node(tag, token[3]), stack[-1]
-        opens = tag not in RAW and tag not in VOID and not token[3].endswith("/")
+        node, outer = Node(tag, attributes), stack[-1]
+        opens = tag not in RAW and tag not in VOID and not attributes.endswith("/")
         inline = tag not in BLOCK and outer.tag not in ("table", "thead", "tbody", "tfoot")
         if opens and (inline or outer.depth >= DEEPEST) and not hidden(node):
             if tag in BLOCK:
@@ -96,10 +130,10 @@ def build(page: str) -> Node:
         if tag in RAW:
             end = re.compile(rf"(?i)</{tag}\s*>|\Z").search(page, at)
             node.children.append(page[at : end.start()] if tag != "textarea" else html.unescape(page[at : end.start()]))
-            at = end.end()
+            at = seek = end.end()
         elif opens:
+            places[tag].append(len(stack))
             stack.append(node)
-            opened[tag] += 1
     if at < len(page):
         stack[-1].children.append(html.unescape(page[at:]))
     return root
@@ -193,7 +227,8 @@ def _table(node: Node) -> list[str]:
 def hidden(node: Node) -> bool:
     if node.tag in HIDDEN or not node.attributes:
         return node.tag in HIDDEN
-    return bool(_HIDDEN_STYLE.search(node.attributes) or _HIDDEN.search(_QUOTED.sub("=", node.attributes)))
+    style = _STYLE.search(node.attributes)
+    return bool(style and _UNSEEN.search(style[1]) or _HIDDEN.search(_QUOTED.sub("=", node.attributes)))
 
 
 def layout(node: Node) -> list[str]:

@@ -1,8 +1,11 @@
 """Archives and page text. Pages and damage are made up for the tests."""
 
+import time
 import gzip
 import hashlib
 
+import pytest
+
 from marketlake.llm import html_text, warc
 
 
@@ -65,3 +68,15 @@ def test_deep_pages_keep_cells_and_hidden_elements():
     assert html_text.page_text("<font>" * 3000 + table).split("\n") == ["a  b", "", "end"]
     for depth in range(90, 110):
         assert html_text.page_text("<div>" * depth + table).split() == ["a", "b", "end"]
+
+
+# Pages made up for the test, broken on purpose.
+@pytest.mark.parametrize("page", ["<a " * 300_000, '<a "<b \'' * 120_000, "<!" * 500_000, "<p><button>" + "<div>" * 200_000, "<table><tr><td>" * 60_000])
+def test_long_malformed_pages_take_time_by_their_length(page):
+    start = time.process_time()
+    html_text.page_text(page)
+    assert time.process_time() - start < 20
+
+
+def test_tags_that_never_end_are_text():
+    assert html_text.page_text('one <b>two</b> <a href="x>three <i>four</i>') == 'one two <a href="x>three four'
