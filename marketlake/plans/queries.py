@@ -640,3 +640,10 @@ def equity_dcc_last(spark, base) -> DataFrame:
     from marketlake.operators.risk import ewma_vol as ev
     r = materialize(_complete_returns(_lake(spark, base)))
     return dcc_last(r, ev(r))
+
+
+def bars_in_usd(spark, base) -> DataFrame:
+    """Every bar's prices in dollars at the exchange rate known at its time."""
+    from marketlake.operators.currency import bars_in_usd as in_usd
+    lake = _lake(spark, base)
+    return in_usd(B.latest_bars(lake.bars), lake.fx_ticks)
