@@ -647,3 +647,10 @@ def bars_in_usd(spark, base) -> DataFrame:
     from marketlake.operators.currency import bars_in_usd as in_usd
     lake = _lake(spark, base)
     return in_usd(B.latest_bars(lake.bars), lake.fx_ticks)
+
+
+def vendor_series_check(spark, base) -> DataFrame:
+    """How far the vendor's weekly and monthly series are from the stored daily bars."""
+    from marketlake.operators.vendor_check import check_series
+    lake = _lake(spark, base)
+    return check_series(B.latest_bars(lake.bars), lake.vendor_payloads)
