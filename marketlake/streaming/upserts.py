@@ -7,8 +7,9 @@ in its key: nothing is dropped as late. Each merge is idempotent, and the stream
 plus the store's commit log let a restarted query neither lose nor double rows.
 
 The bar table is partitioned by the year of the bar time and the hourly FX table by the month of
-the hour, so a batch reads and rewrites only the partitions its rows fall in; a revision a few
-days late touches one or two years of bars, not the whole history.
+the hour, so a batch writes only the partitions its rows fall in; a revision a few days late touches
+one or two years of bars, not the whole history. A micro-batch takes as many files as fit in
+``BATCH_BYTES``, so many small files do not cost a merge each.
 """
 
 from __future__ import annotations
@@ -25,30 +26,30 @@ from marketlake.streaming.store import VersionedTable
 
 BAR_COLUMNS = ("symbol", "ts", "bar_id", "open", "high", "low", "close", "adjusted_close", "volume", "loaded_at")
 FX_COLUMNS = ("bid", "ask", "mid")
+BATCH_BYTES = 1 << 29
 
 
 def bar_store(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored latest-revision bar table, partitioned by the year of the bar time."""
-    return VersionedTable(spark, root, partition=lambda: F.year("ts"))
+    """The stored latest-revision bar table, partitioned by the year of the bar time: per (symbol, ts) the row
+    with the latest loaded_at, ties to the largest bar_id."""
+    return VersionedTable(spark, root, partition=lambda: F.year("ts"),
+                          merge=lambda rows: latest_revision(rows, ["symbol", "ts"], ["loaded_at", "bar_id"]))
+
+
+def _merged_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("pair", "ts").agg(*[F.max(c).alias(c) for c in FX_COLUMNS],
+                                           F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
 
 
 def fx_hour_store(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored hourly FX table, partitioned by the month of the hour."""
-    return VersionedTable(spark, root, partition=lambda: F.date_format("ts", "yyyy-MM"))
+    """The stored hourly FX table, partitioned by the month of the hour: the latest non-NULL bid, ask and mid per
+    (pair, hour) by (time, tick_id) and the set of tick ids seen."""
+    return VersionedTable(spark, root, partition=lambda: F.date_format("ts", "yyyy-MM"), merge=_merged_hours)
 
 
 def merge_bars(store: VersionedTable, batch: DataFrame, batch_id: str, columns=BAR_COLUMNS) -> bool:
-    """Upsert one batch of raw bar rows: per (symbol, ts) the row with the latest loaded_at, ties to
-    the largest bar_id, wins. Only the stored partitions the batch falls in are read and rewritten.
-    Returns False when the batch was already applied."""
-    if batch_id in store.applied():
-        return False
-    new = batch.withColumn("symbol", clean_symbol("symbol")).select(*columns)
-    parts = store.touched(new)
-    cur = store.read(parts)
-    both = new if cur is None else cur.select(*columns).unionByName(new)
-    store.commit(latest_revision(both, ["symbol", "ts"], ["loaded_at", "bar_id"]), batch_id, parts)
-    return True
+    """Upsert one batch of raw bar rows. Returns False when the batch was already applied."""
+    return store.upsert(batch.withColumn("symbol", clean_symbol("symbol")).select(*columns), batch_id)
 
 
 def upsert_bar_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
@@ -75,18 +76,8 @@ def _hour_partials(ticks: DataFrame) -> DataFrame:
 
 
 def merge_fx_hours(store: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Fold one batch of raw ticks into the hourly table: the latest non-NULL bid, ask and mid per
-    (pair, hour) by (time, tick_id) and the set of tick ids seen, merged with what is stored."""
-    if batch_id in store.applied():
-        return False
-    new = _hour_partials(batch)
-    parts = store.touched(new)
-    cur = store.read(parts)
-    both = new if cur is None else cur.unionByName(new)
-    merged = both.groupBy("pair", "ts").agg(*[F.max(c).alias(c) for c in FX_COLUMNS],
-                                            F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
-    store.commit(merged, batch_id, parts)
-    return True
+    """Fold one batch of raw ticks into the hourly table. Returns False when the batch was already applied."""
+    return store.upsert(_hour_partials(batch), batch_id)
 
 
 def hourly_view(table: DataFrame) -> DataFrame:
@@ -104,10 +95,10 @@ def _run_stream(spark: SparkSession, source: DataFrame, checkpoint: str, merge,
         q.stop()
 
 
-def _source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+def _source(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """A parquet stream over a folder, or over one file named by its path (its folder filtered to it)."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -115,17 +106,17 @@ def _source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     return reader.parquet(path)
 
 
-def stream_bars(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_bars(spark: SparkSession, path: str, root: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a folder or file of bar parquet as a stream and upsert every micro-batch."""
-    src = _source(spark, path, max_files)
+    src = _source(spark, path, max_bytes)
     store = bar_store(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_bars, store)
     return store.read()
 
 
-def stream_fx_hourly(spark: SparkSession, path: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_fx_hourly(spark: SparkSession, path: str, root: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read raw FX ticks as a stream and keep the hourly last-value table current."""
-    src = _source(spark, path, max_files)
+    src = _source(spark, path, max_bytes)
     store = fx_hour_store(spark, f"{root}/table")
     _run_stream(spark, src, f"{root}/checkpoint", merge_fx_hours, store)
     return hourly_view(store.read())

@@ -61,3 +61,22 @@ def test_batch_rewrites_only_its_partitions(spark, tmp_path):
     assert store.manifest() == {"2023": 1, "2024": 2}
     got = {(r.ts.year, r.bar_id, r.close) for r in store.read().collect()}
     assert got == {(2023, 1, 1.0), (2024, 3, 5.0)}
+
+
+def test_many_batches_do_not_rewrite_the_whole_partition_each_time(spark, tmp_path):
+    store = bar_store(spark, str(tmp_path / "many"))
+    written = 0
+    for i in range(8):
+        merge_bars(store, spark.createDataFrame([bar(i, f"S{i}", 2, float(i), 3), bar(10 + i, "AAA", 2, float(i), 3 + i)], COLS), f"b{i}")
+        written += spark.read.parquet(f"{tmp_path}/many/v={store.version():06d}").filter("symbol <> 'AAA'").count()
+    assert written == 1 + 2 + 1 + 4 + 1 + 2 + 1 + 8
+    merge_bars(store, spark.createDataFrame([bar(99, "AAA", 2, -1.0, 2)], COLS), "early revision")
+    got = {r.symbol: r.close for r in store.read().collect()}
+    assert got == {"AAA": 7.0, **{f"S{i}": float(i) for i in range(8)}} and store.read().count() == 9
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    src = str(tmp_path / "files")
+    spark.createDataFrame([bar(i, f"S{i}", 2, 1.0, 2) for i in range(6)], COLS).repartition(6, "bar_id").write.parquet(src)
+    assert stream_bars(spark, src, str(tmp_path / "files_out")).count() == 6
+    assert bar_store(spark, str(tmp_path / "files_out/table")).version() == 1
