@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from marketlake.streaming.upserts import bar_store, fx_hour_store, hourly_view, merge_bars, merge_fx_hours, stream_bars
+from marketlake.streaming.upserts import bar_store, fx_hour_store, hourly_view, merge_bars, merge_fx_hours, stream_bars, stream_fx_hourly
 
 COLS = "bar_id long, symbol string, ts timestamp, open double, high double, low double, close double, " \
        "adjusted_close double, volume long, loaded_at timestamp"
@@ -80,3 +80,13 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     spark.createDataFrame([bar(i, f"S{i}", 2, 1.0, 2) for i in range(6)], COLS).repartition(6, "bar_id").write.parquet(src)
     assert stream_bars(spark, src, str(tmp_path / "files_out")).count() == 6
     assert bar_store(spark, str(tmp_path / "files_out/table")).version() == 1
+
+
+def test_small_tick_files_share_a_micro_batch(spark, tmp_path):
+    src = str(tmp_path / "ticks")
+    rows = [(i, "EURUSD", f"2024-01-02T1{i % 2}:0{i}:00Z", 1.0 + i, None, None, "a") for i in range(6)]
+    schema = "tick_id long, pair string, quote_time string, bid double, ask double, mid double, source string"
+    spark.createDataFrame(rows, schema).repartition(6, "tick_id").write.parquet(src)
+    got = {r.ts.hour: (r.bid, r.n_ticks) for r in stream_fx_hourly(spark, src, str(tmp_path / "ticks_out")).collect()}
+    assert sorted(got.values()) == [(5.0, 3), (6.0, 3)]
+    assert fx_hour_store(spark, str(tmp_path / "ticks_out/table")).version() == 1
