@@ -173,6 +173,19 @@ def test_one_changed_character_makes_a_near_copy(spark):
     assert [r.n_removed for r in line_dedup.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_bands_of_many_lines_travel_in_few_rows(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(1, 60))).strip() or "a" for _ in range(2000)]
+    how = line_dedup.Fuzzy()
+    docs = spark.createDataFrame([("\n".join(lines[i : i + 10]),) for i in range(0, 2000, 10)], "text string").coalesce(1)
+    found = line_dedup._buckets(docs, how).toArrow()
+    assert len(found) <= line_dedup.PARTS < how.bands * len(set(lines))
+    rows = line_dedup.unpacked(found.column("rows").combine_chunks())
+    bands = line_dedup.signatures(lines, how).view(np.int64)
+    expected = {(b, i) for own, i in zip(bands.tolist(), line_dedup.line_ids(lines).view(np.int64).tolist()) for b in own}
+    assert set(map(tuple, rows.tolist())) == expected
+
+
 def test_cotraining_on_held_out_documents(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(("fine", "good", "plain") if i % 3 else ("junk!!", "SPAM", "plain")) for _ in range(30)), f"s{i % 2}", None, 90) for i in range(1200)]
