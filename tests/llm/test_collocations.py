@@ -2,11 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
 
-from marketlake.llm.collocations import Collocations, collocations
+from marketlake.llm.collocations import Collocations, _split, collocations
 from marketlake.llm.phrase_counts import build, composed, count_phrases, read_words, spelled, united
 
 SCHEMA = "text string, lang string, phrase string, a int, range int"
@@ -44,6 +45,23 @@ def test_repeated_endings_share_states():
     assert len(automaton["sizes"]) < 10 < len(spelled(automaton).keys)
 
 
+def test_ranges_are_built_one_at_a_time():
+    rng = random.Random(4)
+    words, piece = read_words([" ".join(f"w{rng.randrange(3000)}" for _ in range(20000))])
+    phrases = count_phrases(words, piece, 0, len(words))
+    tracemalloc.start()
+    try:
+        ranges = _split("en", 6, len(words), phrases)
+        sizes = [next(ranges).nbytes]
+        held, _ = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        sizes += [batch.nbytes for batch in ranges]
+        peak = tracemalloc.get_traced_memory()[1] - held
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 64 and peak < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("how", [Collocations(least=3, top=40), Collocations(least=2, top=10000, shard=2000, range=300, fan=2), Collocations(least=4, top=5, covered=90, range=2000)])
 def test_best_phrases(spark, how):
     rng = random.Random(5)
