option_feature_tree_edges: remove copies only where they count

Symptom: the option features shuffled several times the size of the quote table to build one row per underlying.
Evidence: on 61 MB of quotes, 192 MB went through the removal of copies with every column, expired quotes included, and 71 MB more through a join that looked for expirations without any delta; 284 MB written and 668 MB read in all.
Fix: the at-the-money quote is the same with or without copies, so it is now picked from the raw live quotes and shrinks before the shuffle; only medians and totals still remove copies, with the few columns they need. iv_rank_history, which shares this step, gains too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 342 s, shuffle 2.98 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.61 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 403 -> 169 MB; at 6 GB of input CPU 2957 -> 471 s, shuffle 20.57 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.65 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 746 -> 262 s, shuffle 3.00 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.61 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 403 -> 169 MB.

@@ -22,6 +22,7 @@ TARGET_DELTAS = (0.10, 0.25, 0.50)
 BUCKETS = ("1w", "1m", "3m")
 GREEKS = ("delta", "gamma", "vega", "theta", "rho")
 CONTRACT = ("underlying", "expiration", "strike", "option_type")
+ATM_COLUMNS = ("underlying", "expiration", "quote_id", "strike", "implied_volatility", *GREEKS)
 
 
 def top1(df: DataFrame, keys: Sequence[str], order: Column, cols: Sequence[str] | None = None,
@@ -129,18 +130,22 @@ def union_picks(quotes: DataFrame, asof=None) -> DataFrame:
 def atm_rows(live: DataFrame, keys: Sequence[str] = ("underlying", "expiration"), totals: Sequence[str] = ()) -> DataFrame:
     """The at-the-money row per key, by default (underlying, expiration): least ``abs(abs(delta) - 0.5)`` (ties by
     quote id) among rows with a delta; for groups without any delta, the strike nearest the
-    group's median strike (ties by quote id). ``totals`` are columns to add up over the whole key, as ``<name>_sum``."""
+    group's median strike (ties by quote id). ``totals`` are columns to add up over the whole key, as ``<name>_sum``.
+    Copies of a quote count once, so ``live`` may hold them."""
     g = list(keys)
     sums = [f"{c}_sum" for c in totals]
     keep = [c for c in live.columns if c not in g]
-    by_delta = F.min_by(F.struct(*keep), F.when(F.col("delta").isNotNull(),
-                                                F.struct(F.abs(F.abs(F.col("delta")) - 0.5), F.col("quote_id"))))
-    stats = live.groupBy(*g).agg(by_delta.alias("_top"), F.median("strike").alias("_med"),
-                                  *[F.sum(c).alias(s) for c, s in zip(totals, sums)])
-    picked = stats.filter(F.col("_top").isNotNull()).select(*g, "_top.*", *sums)
-    no_delta = stats.filter(F.col("_top").isNull()).select(*g, "_med", *sums)
-    fallback = top1(live.join(no_delta, g), g, F.struct(F.abs(F.col("strike") - F.col("_med")), F.col("quote_id")), keep + sums)
-    return picked.unionByName(fallback)
+    no_delta = F.col("delta").isNull()
+    live = live.withColumn("_strike", F.when(no_delta, F.col("strike")))
+    # Before they are shuffled, a key's rows with a delta shrink to one and those without to one per strike.
+    best = top1(live, [*g, "_strike"], F.struct(no_delta, F.abs(F.abs(F.col("delta")) - 0.5), F.col("quote_id")), keep)
+    # Copies matter only to medians and totals, which need few columns.
+    counted = distinct_quotes((live if totals else live.filter(no_delta)).select(*g, "quote_id", "_strike", *totals))
+    stats = counted.groupBy(*g).agg(F.median("_strike").alias("_med"), F.count("*").alias("_rows"),
+                                    *[F.sum(c).alias(s) for c, s in zip(totals, sums)])
+    # Keys that hold a NULL match no statistics; they keep a row only if it has a delta.
+    found = best.join(stats, g, "left").filter(~no_delta | F.col("_rows").isNotNull())
+    return top1(found, g, F.struct(no_delta, F.when(no_delta, F.abs(F.col("strike") - F.col("_med"))), F.col("quote_id")), keep + sums)
 
 
 def quadratic_through(points: Sequence[tuple[Column, Column]]):
@@ -213,7 +218,7 @@ FEATURE_COLUMNS = ("iv_atm_1w", "iv_atm_1m", "iv_atm_3m", "delta_atm_mean", "gam
 def option_features(quotes: DataFrame) -> DataFrame:
     """Per underlying: ATM implied volatility by term bucket, mean ATM Greeks over expirations, flow
     totals over live quotes and the fitted IV term structure."""
-    live = term_buckets(distinct_quotes(quotes))
+    live = term_buckets(quotes).select(*ATM_COLUMNS, "bucket", "volume", "open_interest")
     # One row per expiration carries all that the features need, so only this step reads the quotes.
     atm = materialize(atm_rows(live, totals=["volume", "open_interest"]).select(
         "underlying", "bucket", "implied_volatility", *GREEKS, F.col("volume_sum").alias("volume"), F.col("open_interest_sum").alias("open_interest")))
