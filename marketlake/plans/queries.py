atm_select: pick at-the-money quotes before removing copies

Symptom: choosing one quote per expiration shuffled four times the size of the quote table.
Evidence: the query removed copies first, which sent all columns of every quote, expired ones included, through a shuffle (192 of 248 MB written on 61 MB of quotes), though copies can't change which quote is nearest the money.
Fix: live quotes keep their copies until a step counts rows, and only the returned columns are carried; the total volume and open interest per underlying now remove copies from live quotes only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 661 -> 244 s, shuffle 2.97 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.50 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 403 -> 117 MB; at 6 GB of input CPU 2694 -> 423 s, shuffle 20.36 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.98 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 728 -> 229 s, shuffle 2.99 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.50 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 403 -> 117 MB.

@@ -214,12 +214,12 @@ def union_picks(spark, base) -> DataFrame:
 
 
 def _live(spark, base) -> DataFrame:
-    return O.term_buckets(O.distinct_quotes(_quotes(spark, base)))
+    """Live quotes with their copies, which each job removes where they count."""
+    return O.term_buckets(_quotes(spark, base))
 
 
 def atm_select(spark, base) -> DataFrame:
-    a = O.atm_rows(_live(spark, base))
-    return a.select("underlying", "expiration", "quote_id", "strike", "implied_volatility", *O.GREEKS)
+    return O.atm_rows(_live(spark, base).select(*O.ATM_COLUMNS))
 
 
 def iv_term_structure(spark, base) -> DataFrame:
@@ -228,7 +228,7 @@ def iv_term_structure(spark, base) -> DataFrame:
 
 
 def chain_flow_totals(spark, base) -> DataFrame:
-    return O.chain_flow_totals(_live(spark, base))
+    return O.chain_flow_totals(O.distinct_quotes(_live(spark, base)))
 
 
 def option_features(spark, base) -> DataFrame:

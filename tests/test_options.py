@@ -6,6 +6,7 @@ import re
 import pytest
 
 from marketlake.operators import options as O
+from marketlake.plans import queries as Q
 
 QUOTES = ("quote_id bigint, quote_ts timestamp, underlying string, expiration date, strike double, bid double, volume bigint, "
           "open_interest bigint, implied_volatility double, delta double, gamma double, vega double, theta double, rho double")
@@ -43,3 +44,12 @@ def test_option_features_shuffle_only_counted_columns_of_every_quote(quotes, mon
     got = {r.underlying: (r.iv_atm_1w, r.iv_atm_3m, r.iv_atm_1m, r.volume_sum) for r in O.option_features(quotes).collect()}
     assert got == {"A": (0.2, None, None, 13), "B": (None, None, 0.4, 10), None: (None, None, None, None)}
     assert dealt_by_quote_id(plans[0]) == [{"underlying", "expiration", "_strike", "volume", "open_interest"}]
+
+
+def test_at_the_money_quotes_are_picked_before_the_shuffle(spark, quotes, tmp_path):
+    quotes.write.parquet(str(tmp_path / "option_quotes.parquet"))
+    found = Q.atm_select(spark, str(tmp_path))
+    assert dealt_by_quote_id(found) == [{"underlying", "expiration", "_strike"}], "only what a median strike needs"
+    got = {(r.underlying, r.expiration): (r.quote_id, r.strike, r.delta) for r in found.collect()}
+    assert got == {("A", NEAR): (2, 100.0, -0.45), ("B", FAR): (7, 20.0, None), (None, NEAR): (10, 50.0, 0.1)}
+    assert {r.underlying: r.volume_sum for r in Q.chain_flow_totals(spark, str(tmp_path)).collect()} == {"A": 13, "B": 10, None: 2}
