iv_term_structure: carry only the columns the fit needs

Symptom: the term structure needs one volatility per expiration, but shuffled nearly five times the size of the quote table.
Evidence: most of the 297 MB written and 681 MB read on 61 MB of quotes came from removing copies, which the two commits before this one cut to 5 MB; the rest carried all columns of each candidate quote.
Fix: only the columns that choose the at-the-money quote, its volatility and its term bucket are read and kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 230 s, shuffle 3.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.36 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 403 -> 84 MB; at 6 GB of input CPU 3031 -> 448 s, shuffle 21.26 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.19 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 710 -> 231 s, shuffle 3.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.36 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 403 -> 84 MB.

@@ -223,7 +223,7 @@ def atm_select(spark, base) -> DataFrame:
 
 
 def iv_term_structure(spark, base) -> DataFrame:
-    live = _live(spark, base)
+    live = _live(spark, base).select("underlying", "expiration", "quote_id", "strike", "delta", "implied_volatility", "bucket")
     return O.iv_term_structure(live, O.atm_rows(live))
 
 

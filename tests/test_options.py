@@ -53,3 +53,13 @@ def test_at_the_money_quotes_are_picked_before_the_shuffle(spark, quotes, tmp_pa
     got = {(r.underlying, r.expiration): (r.quote_id, r.strike, r.delta) for r in found.collect()}
     assert got == {("A", NEAR): (2, 100.0, -0.45), ("B", FAR): (7, 20.0, None), (None, NEAR): (10, 50.0, 0.1)}
     assert {r.underlying: r.volume_sum for r in Q.chain_flow_totals(spark, str(tmp_path)).collect()} == {"A": 13, "B": 10, None: 2}
+
+
+def test_term_structure_carries_only_what_it_needs(spark, quotes, tmp_path):
+    quotes.write.parquet(str(tmp_path / "option_quotes.parquet"))
+    found = Q.iv_term_structure(spark, str(tmp_path))
+    assert dealt_by_quote_id(found) == [{"underlying", "expiration", "_strike"}]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not {"bid", "volume", "gamma", "rho"} & set(re.findall(r"(\w+)#", plan)), "no other column is read"
+    got = {r.underlying: (r.iv_1w, r.iv_1m, r.iv_3m, r.iv_level) for r in found.collect()}
+    assert got == {"A": (0.2, None, None, None), "B": (None, 0.4, None, None), None: (None, None, None, None)}
